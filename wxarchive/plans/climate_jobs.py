@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.operators import climate
-from wxarchive.plans.sql import CURRENT_VALUES_SQL, LATEST_VERSIONS_SQL
+from wxarchive.plans.sql import CURRENT_VALUES_SQL
 from wxarchive.sources.tables import read_table
 
 
@@ -327,5 +327,3 @@ FROM d WHERE tmax IS NOT NULL AND tmin IS NOT NULL AND id IN (SELECT id FROM sta
 GROUP BY 1 HAVING count(*) >= 3 AND min(tmin) < max(tmin)
 """
 
-
-LATEST_OBSERVATION_UPSERT_SQL = LATEST_VERSIONS_SQL

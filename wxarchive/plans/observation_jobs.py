@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive.operators import audit, observations as obs_ops
-from wxarchive.plans.sql import LATEST_VERSIONS_SQL, RAINFALL_MEANS_SQL
+from wxarchive.plans.sql import RAINFALL_MEANS_SQL
 from wxarchive.plans.workspace import job_path
 from wxarchive.sources.sinks import write_checked_csv
 from wxarchive.sources.tables import read_table
@@ -323,5 +323,3 @@ def approx_top_stations_by_rows(spark: SparkSession, root: str, k: int = 10) ->
     counts = _t(spark, root, "observations").groupBy("id").agg(F.count(F.lit(1)).alias("rows_estimate"))
     return counts.orderBy(F.col("rows_estimate").desc(), F.col("id")).limit(k)
 
-
-LATEST_OBSERVATIONS_SQL = LATEST_VERSIONS_SQL
