@@ -47,19 +47,29 @@ def quarantine_labels(observations: DataFrame, stations: DataFrame) -> DataFrame
 
 
 def duplicate_keys(observations: DataFrame) -> DataFrame:
-    """(id, date, element) keys with two or more rows and whether the copies disagree."""
-    return (
+    """(id, date, element) keys with two or more rows and whether the copies disagree.
+
+    Rows are partitioned on the key once; a first hash aggregate counts each
+    distinct value of a key, a second one counts the values, so both run
+    without another shuffle.
+    """
+    per_value = (
         observations.where(F.col("date").isNotNull())
-        .groupBy(*KEY)
+        .repartition(*KEY)
+        .groupBy(*KEY, "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        per_value.groupBy(*KEY)
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.size(F.collect_set("value")).cast("long").alias("distinct_values"),
-            F.count("value").alias("_valued"),
+            F.sum("_n").alias("row_count"),
+            F.count("value").alias("distinct_values"),
+            F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("_nulls"),
         )
         .where(F.col("row_count") >= 2)
         .select(
             *KEY, "row_count", "distinct_values",
-            ((F.col("distinct_values") > 1) | ((F.col("_valued") > 0) & (F.col("_valued") < F.col("row_count"))))
+            ((F.col("distinct_values") > 1) | ((F.col("_nulls") > 0) & (F.col("distinct_values") > 0)))
             .alias("conflicting"),
         )
     )

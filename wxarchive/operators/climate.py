@@ -318,23 +318,28 @@ def source_precedence(observations: DataFrame, priority=("7", "N", "W", "Z", "E"
 
     Unlisted sources rank after the listed ones, by character. Among rows of
     the chosen source the latest ``loaded_at`` wins, then the greatest value.
+    Rows are partitioned on the key once: the best row of each source is
+    found first, then the best source, which also counts the sources.
     """
     priority = list(priority)
+    keys = ["id", "date", "element"]
     position = F.array_position(F.array(*[F.lit(p) for p in priority]), F.col("source_flag"))
     rank = F.when(position > 0, position).otherwise(F.lit(len(priority) + 1))
-    best = F.min(F.struct(
-        rank.alias("_rank"), F.col("source_flag"), (-F.unix_micros("loaded_at")).alias("_neg_at"),
-        (-F.col("value").cast("long")).alias("_neg_value"),
-    ))
-    return (
+    per_source = (
         observations.where(F.col("date").isNotNull() & F.col("value").isNotNull())
-        .groupBy("id", "date", "element")
-        .agg(best.alias("_b"), F.size(F.collect_set("source_flag")).cast("long").alias("sources"))
+        .repartition(*keys)
+        .groupBy(*keys, "source_flag")
+        .agg(F.max(F.struct("loaded_at", "value")).alias("_s"))
+    )
+    best = F.min(F.struct(rank.alias("_rank"), F.col("source_flag"), F.col("_s")))
+    return (
+        per_source.groupBy(*keys)
+        .agg(best.alias("_b"), F.count(F.lit(1)).alias("sources"))
         .select(
-            "id", "date", "element",
-            (-F.col("_b._neg_value")).cast("int").alias("value"),
+            *keys,
+            F.col("_b._s.value").alias("value"),
             F.col("_b.source_flag").alias("source_flag"),
-            F.timestamp_micros(-F.col("_b._neg_at")).alias("loaded_at"),
+            F.col("_b._s.loaded_at").alias("loaded_at"),
             "sources",
         )
     )
