@@ -181,3 +181,22 @@ def test_nearest_rank_percentile(spark):
     rows = obs_rows(spark, [("A", D(2000, 1, 1) + dt.timedelta(days=d), "PRCP", d) for d in range(1, 201)])
     got = climate.extreme_precipitation(rows).collect()
     assert sorted(r.prcp for r in got) == [199, 200] and got[0].threshold == 198
+
+
+def test_vectorized_metric_matches_native(spark):
+    import numpy as np
+
+    from wxarchive.operators.geo import pair_distances, vectorized_metric
+
+    def numpy_haversine(la1, lo1, la2, lo2):
+        la1, lo1, la2, lo2 = map(np.radians, (la1, lo1, la2, lo2))
+        h = np.sin((la2 - la1) / 2) ** 2 + np.cos(la1) * np.cos(la2) * np.sin((lo2 - lo1) / 2) ** 2
+        h = np.minimum(h, 1.0)
+        return 2 * 6373.0 * np.arctan2(np.sqrt(h), np.sqrt(1 - h))
+
+    st = stations_df(spark, [("XX1", "0", "0"), ("XX2", "10", "20"), ("XX3", "-45", "170"), ("XX4", "", "")])
+    native = {(r.id1, r.id2): r.distance for r in pair_distances(st, "XX").collect()}
+    custom = {(r.id1, r.id2): r.distance for r in pair_distances(st, "XX", vectorized_metric(numpy_haversine)).collect()}
+    assert native.keys() == custom.keys() and len(native) == 6
+    for k, v in native.items():
+        assert (v is None and (custom[k] is None or math.isnan(custom[k]))) or math.isclose(v, custom[k], rel_tol=1e-9)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +47,6 @@ def vectorized_metric(fn) -> Metric:
 
     The function runs on Arrow batches in a pandas UDF, never row by row.
     """
-    import pandas as pd
 
     @F.pandas_udf("double")
     def _metric(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
