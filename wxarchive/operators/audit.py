@@ -49,13 +49,12 @@ def quarantine_labels(observations: DataFrame, stations: DataFrame) -> DataFrame
 def duplicate_keys(observations: DataFrame) -> DataFrame:
     """(id, date, element) keys with two or more rows and whether the copies disagree.
 
-    Rows are partitioned on the key once; a first hash aggregate counts each
-    distinct value of a key, a second one counts the values, so both run
-    without another shuffle.
+    A first hash aggregate counts the rows of each distinct value of a key
+    (map-side, so exact copies collapse before the shuffle, however many), a
+    second one counts the values of the key; both stay on the hash path.
     """
     per_value = (
         observations.where(F.col("date").isNotNull())
-        .repartition(*KEY)
         .groupBy(*KEY, "value")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -318,8 +318,8 @@ def source_precedence(observations: DataFrame, priority=("7", "N", "W", "Z", "E"
 
     Unlisted sources rank after the listed ones, by character. Among rows of
     the chosen source the latest ``loaded_at`` wins, then the greatest value.
-    Rows are partitioned on the key once: the best row of each source is
-    found first, then the best source, which also counts the sources.
+    The best row of each source is found first (map-side, so copies collapse
+    before the shuffle), then the best source, which also counts the sources.
     """
     priority = list(priority)
     keys = ["id", "date", "element"]
@@ -327,7 +327,6 @@ def source_precedence(observations: DataFrame, priority=("7", "N", "W", "Z", "E"
     rank = F.when(position > 0, position).otherwise(F.lit(len(priority) + 1))
     per_source = (
         observations.where(F.col("date").isNotNull() & F.col("value").isNotNull())
-        .repartition(*keys)
         .groupBy(*keys, "source_flag")
         .agg(F.max(F.struct("loaded_at", "value")).alias("_s"))
     )

@@ -55,18 +55,28 @@ def vectorized_metric(fn) -> Metric:
     return lambda lat1, lon1, lat2, lon2: _metric(lat1, lon1, lat2, lon2)
 
 
+def pair_blocks(stations_in_country: int, per_block: int = 1000) -> int:
+    """Number of hash blocks so that one block holds about ``per_block`` stations."""
+    return max(1, -(-stations_in_country // per_block))
+
+
 def pair_distances(
-    stations: DataFrame, country: str, metric: Metric | None = None, blocks: int = 8
+    stations: DataFrame, country: str, metric: Metric | None = None, blocks: int | None = None
 ) -> DataFrame:
     """Every unordered pair of one country's stations (id1 < id2) with its distance.
 
     Coordinates are doubles (blank gives NULL, and so a NULL distance). Pairs
     are formed on an equi-join of block keys: a station of block a is sent to
     keys (a, j) as left side and (i, a) as right side for j >= a and i <= a, so
-    that each pair of blocks meets in exactly one key.
+    that each pair of blocks meets in exactly one key and one task computes at
+    most one block times one block of pairs. By default the number of blocks
+    follows the country's station count (about a thousand stations a block).
     """
     metric = metric or haversine_km
-    pts = stations.where(F.col("id").startswith(country)).select(
+    in_country = stations.where(F.col("id").startswith(country))
+    if blocks is None:
+        blocks = pair_blocks(in_country.count())
+    pts = in_country.select(
         "id", to_double("latitude").alias("lat"), to_double("longitude").alias("lon")
     ).withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     others = F.sequence(F.lit(0), F.lit(blocks - 1))

@@ -9,10 +9,9 @@ whose value is present (neither NULL nor the -9999 sentinel); most climate
 summaries are built on them so that repeats and corrections count once.
 
 Keys are grouped on all three columns, so even the busiest station spreads
-over as many groups as it has days and elements. A key has only a handful of
-rows, so a map-side partial aggregate would save almost nothing: the rows are
-hash-partitioned on the key once and the choice is made in a single sorted
-pass (one shuffle, one sort).
+over as many groups as it has days and elements. The choice is aggregated
+map-side before the shuffle, so even a key repeated across a large share of
+the table reaches its reducer as one row per task.
 """
 
 from __future__ import annotations
@@ -37,7 +36,6 @@ def latest_versions(observations: DataFrame) -> DataFrame:
     payload = [c for c in OBSERVATION_COLUMNS if c not in KEY]
     return (
         observations.where(F.col("date").isNotNull())
-        .repartition(*KEY)
         .groupBy(*KEY)
         .agg(F.max(F.struct(*VERSION_ORDER)).alias("_v"))
         .select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in payload])
@@ -55,7 +53,6 @@ def current_values(observations: DataFrame, elements: Iterable[str] | None = Non
         observations = observations.where(F.col("element").isin(list(elements)))
     return (
         observations.where(F.col("date").isNotNull())
-        .repartition(*KEY)
         .groupBy(*KEY)
         .agg(F.max(F.struct("loaded_at", "value")).alias("_v"))
         .select(*KEY, F.col("_v.value").alias("value"))
