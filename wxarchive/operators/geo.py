@@ -336,5 +336,3 @@ def tmax_gap_fill(current: DataFrame, stations: DataFrame, radius_km: float = 10
     estimate = F.when(F.col("_zero") > 0, F.col("_zero_mean")).otherwise(F.col("_wv") / F.col("_w"))
     return agg.select("id", "date", estimate.alias("tmax_estimate"), "donors")
 
-
-EARTH_RADIUS = EARTH_RADIUS_KM

@@ -5,11 +5,14 @@ the station catalog (4 parts), stations per country and per state (2 parts
 each), one country's station pair distances (2 parts, in distance order), the
 same country's temperature extract (1 file) and the rainfall means (1 file, in
 descending order of the mean). Each export is checked to hold exactly one line
-per row; a mismatch fails the run.
+per row; a mismatch fails the run. The exports are independent Spark jobs and
+are submitted together, so small exports do not wait for large ones.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.operators import catalog as cat
@@ -32,8 +35,10 @@ def run_report(spark: SparkSession, root: str, out_root: str, country: str = "TK
         ("rainfall", obs_ops.mean_by_country_year(t["observations"], t["stations"], t["countries"]), 1,
          obs_ops.rainfall_order()),
     ]
-    written = [(name, write_checked_csv(df, f"{out_root}/{name}", parts, order))
-               for name, df, parts, order in exports]
+    with ThreadPoolExecutor(max_workers=len(exports)) as pool:
+        futures = [(name, pool.submit(write_checked_csv, df, f"{out_root}/{name}", parts, order))
+                   for name, df, parts, order in exports]
+        written = [(name, future.result()) for name, future in futures]
     return spark.createDataFrame(written, "export string, rows bigint")
 
 

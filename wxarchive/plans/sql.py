@@ -30,15 +30,10 @@ WHERE o.element = 'PRCP'
 GROUP BY s.cc, c.name, year(o.date)
 """
 
-# Great-circle distance in km (R = 6373) between columns lat1, lon1, lat2, lon2.
-HAVERSINE_SQL = """
-(2 * 6373.0 * atan2(sqrt(LEAST_H), sqrt(1 - LEAST_H)))
-"""
-
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """Haversine distance expression over four column expressions, h capped at 1."""
+    """Great-circle distance in km (R = 6373) between two positions in degrees, h capped at 1."""
     h = (f"(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) * "
          f"pow(sin(radians({lon2} - {lon1}) / 2), 2))")
     capped = f"(CASE WHEN {h} > 1 THEN 1.0 ELSE {h} END)"
-    return HAVERSINE_SQL.replace("LEAST_H", capped).strip()
+    return f"(2 * 6373.0 * atan2(sqrt({capped}), sqrt(1 - {capped})))"
