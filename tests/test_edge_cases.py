@@ -200,3 +200,11 @@ def test_vectorized_metric_matches_native(spark):
     assert native.keys() == custom.keys() and len(native) == 6
     for k, v in native.items():
         assert (v is None and (custom[k] is None or math.isnan(custom[k]))) or math.isclose(v, custom[k], rel_tol=1e-9)
+
+
+def test_outlier_uses_even_count_medians(spark):
+    days = [D(2000, 1, 1), D(2001, 1, 1), D(2002, 1, 1), D(2003, 1, 1)]
+    rows = obs_rows(spark, [("A", d, "TMAX", v) for d, v in zip(days, (10, 12, 14, 100))])
+    got = climate.value_outliers(rows).collect()
+    assert [(r.value, r.median) for r in got] == [(100, 13.0)]
+    assert math.isclose(got[0].score, 87 / (1.4826 * 2.0), rel_tol=1e-12)

@@ -365,3 +365,22 @@ def tmax_on_tmin(observations: DataFrame, stations: DataFrame) -> DataFrame:
         .where((F.col("n") >= 3) & (F.col("_lo") < F.col("_hi")))
         .select("country_code", "n", "slope", "intercept", "r2")
     )
+
+
+def value_outliers(observations: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Current TMAX and TMIN values far from their station's usual values for the month.
+
+    Per (id, element, calendar month): the median m of the values and the
+    median absolute deviation MAD (medians of an even count are the mean of
+    the two middle values). The score is |value - m| / (1.4826 * MAD); values
+    scoring above ``limit`` with MAD > 0 are returned. A group holds at most one
+    value per calendar day, so both medians are taken over one window partition.
+    """
+    group = Window.partitionBy("id", "element", "_month")
+    values = current_values(observations, ["TMAX", "TMIN"]).withColumn("_month", F.month("date"))
+    centred = values.withColumn("median", F.median("value").over(group)).withColumn(
+        "_dev", F.abs(F.col("value") - F.col("median")))
+    scored = centred.withColumn("_mad", F.median("_dev").over(group)).withColumn(
+        "score", F.col("_dev") / (F.lit(1.4826) * F.col("_mad")))
+    return scored.where((F.col("_mad") > 0) & (F.col("score") > limit)).select(
+        "id", "date", "element", "value", "median", "score")

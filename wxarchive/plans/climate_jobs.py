@@ -327,3 +327,17 @@ FROM d WHERE tmax IS NOT NULL AND tmin IS NOT NULL AND id IN (SELECT id FROM sta
 GROUP BY 1 HAVING count(*) >= 3 AND min(tmin) < max(tmin)
 """
 
+
+
+def value_outlier_detection(spark: SparkSession, root: str, limit: float = 5.0) -> DataFrame:
+    """TMAX and TMIN values scoring above 5 robust standard deviations from the station's month."""
+    return climate.value_outliers(_obs(spark, root), limit)
+
+
+VALUE_OUTLIER_DETECTION_SQL = f"""
+WITH c AS (SELECT id, date, element, value, month(date) AS mo FROM {CUR} WHERE element IN ('TMAX', 'TMIN')),
+md AS (SELECT *, median(value) OVER (PARTITION BY id, element, mo) AS med FROM c),
+mad AS (SELECT *, median(abs(value - med)) OVER (PARTITION BY id, element, mo) AS mad FROM md)
+SELECT id, date, element, value, CAST(med AS DOUBLE) AS median, abs(value - med) / (1.4826 * mad) AS score
+FROM mad WHERE mad > 0 AND abs(value - med) / (1.4826 * mad) > 5
+"""
