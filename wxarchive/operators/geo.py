@@ -182,6 +182,8 @@ def nearest_neighbours(
     if start_km is None:
         start_km = mean_spacing_km(points.count()) / 4
     candidates = _smallest_ids_per_place(points, 2)
+    if checkpoint:
+        candidates = candidates.checkpoint()
     pending = points
     results = []
     side = _start_side(start_km)
@@ -217,7 +219,7 @@ def closest_pairs(points: DataFrame, k: int = 1, start_km: float = 1.0, growth:
     up to that distance, so once ``k`` of them exist the top ``k`` is exact.
     Only the ``k + 1`` smallest ids of each coordinate can be among the answer.
     """
-    members = _smallest_ids_per_place(points, k + 1)
+    members = _smallest_ids_per_place(points, k + 1).checkpoint()
     side = _start_side(start_km)
     while True:
         final = side >= 2.0
@@ -246,23 +248,30 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool
 
     ``vertices`` has ``id``; ``edges`` has ``src, dst`` (either direction is
     enough). Each round every vertex takes the smallest label among itself and
-    its neighbours; rounds stop when no label changes. Labels are checkpointed
-    each round so the lineage stays short and a lost executor costs one round.
+    its neighbours; rounds stop when no label changes. The edge list is written
+    once, and labels are checkpointed each round, so the lineage stays short
+    and a lost executor costs at most one round.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = vertices.select("id", F.col("id").alias("label"))
+    if checkpoint:
+        both = both.checkpoint()
+        labels = labels.checkpoint()
     while True:
-        offered = both.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
-            F.col("dst").alias("id"), "label"
+        offers = (
+            both.join(labels.select(F.col("id").alias("src"), "label"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("label").alias("_offer"))
+        )
+        updated = labels.join(offers, "id", "left").select(
+            "id",
+            F.least("label", "_offer").alias("label"),
+            F.coalesce(F.col("_offer") < F.col("label"), F.lit(False)).alias("_changed"),
         )
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         if checkpoint:
             updated = updated.checkpoint()
-        changed = updated.join(labels.select("id", F.col("label").alias("_old")), "id").where(
-            F.col("label") < F.col("_old")
-        )
-        labels = updated
-        if changed.isEmpty():
+        labels = updated.drop("_changed")
+        if updated.where("_changed").isEmpty():
             return labels
 
 
