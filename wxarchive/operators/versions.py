@@ -45,17 +45,23 @@ def latest_versions(observations: DataFrame) -> DataFrame:
 def current_values(observations: DataFrame, elements: Iterable[str] | None = None) -> DataFrame:
     """``id, date, element, value`` of the latest versions that carry a value.
 
-    Filtering on ``elements`` first is exact, since the element is part of the
-    key, and lets the filter reach the Parquet scan. Only loaded_at and value
-    decide which value wins (rows that tie on both carry the same value).
+    Only loaded_at and value decide which value wins (rows that tie on both
+    carry the same value), so the choice runs as two hash aggregates, each
+    partial before its shuffle: the greatest value at each arrival instant of a
+    key (NULL only when every row of that instant is NULL), then the value of
+    the key's latest instant. Filtering on ``elements`` first is exact, since
+    the element is part of the key, and lets the filter reach the Parquet scan.
     """
     if elements is not None:
         observations = observations.where(F.col("element").isin(list(elements)))
-    return (
+    per_instant = (
         observations.where(F.col("date").isNotNull())
-        .groupBy(*KEY)
-        .agg(F.max(F.struct("loaded_at", "value")).alias("_v"))
-        .select(*KEY, F.col("_v.value").alias("value"))
+        .groupBy(*KEY, "loaded_at")
+        .agg(F.max("value").alias("value"))
+    )
+    return (
+        per_instant.groupBy(*KEY)
+        .agg(F.max_by("value", "loaded_at").alias("value"))
         .where(reported("value"))
     )
 
