@@ -18,14 +18,8 @@ def write_csv(
     path: str,
     parts: int | None = None,
     order_by: Sequence[Column | str] | None = None,
-    observation=None,
 ) -> None:
-    """Write ``df`` as headerless CSV in ``parts`` files, replacing ``path``.
-
-    An ``Observation`` given here counts the rows as they are written; it is
-    placed after the repartitioning, so the sampling pass of a range
-    partitioning does not count them too.
-    """
+    """Write ``df`` as headerless CSV in ``parts`` files, replacing ``path``."""
     out = df
     if order_by:
         if parts == 1:
@@ -35,10 +29,6 @@ def write_csv(
             out = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     elif parts:
         out = df.repartition(parts)
-    if observation is not None:
-        from pyspark.sql import functions as F
-
-        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").option("header", False).csv(path)
 
 
@@ -55,15 +45,19 @@ def write_checked_csv(
 ) -> int:
     """Write an export and fail unless it holds one line per row of ``df``.
 
-    The row count is observed while the export is written (no second pass over
-    ``df``); the lines are counted by reading the written files back. Returns the
+    The rows are persisted (memory, spilling to disk) while they are counted
+    and written, so they are computed once; a lost executor only recomputes its
+    part. The lines are counted by reading the written files back. Returns the
     number of data lines written.
     """
-    from pyspark.sql import Observation
+    from pyspark import StorageLevel
 
-    observed = Observation(f"rows of {path}")
-    write_csv(df, path, parts, order_by, observation=observed)
-    rows = observed.get["rows"]
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = kept.count()
+        write_csv(kept, path, parts, order_by)
+    finally:
+        kept.unpersist()
     lines = count_lines(df.sparkSession, path)
     if rows != lines:
         raise RuntimeError(f"export {path} has {lines} lines for {rows} rows")
