@@ -9,8 +9,9 @@ without that setting gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK: dict[int, str] = {}
 
@@ -47,8 +48,18 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder for one run's files."""
-    import uuid
-
     return job_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts else job_path(
         spark, uuid.uuid4().hex[:12]
     )
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a fresh Parquet table under the shared folder and read it back.
+
+    Used where a result feeds several steps: they share one computation, and an
+    executor lost later does not bring the earlier steps back. Each run's tables
+    have names of their own, so the folder can be expired by age.
+    """
+    path = fresh_path(df.sparkSession, "tables", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
