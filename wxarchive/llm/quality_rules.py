@@ -64,7 +64,10 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     starts = F.sort_array(F.transform(F.filter("_ranked", lambda x, j: F.coalesce(twice(x, j), F.lit(False))), lambda x: x["i"]))
     found = sorted_.select(*base, starts.alias("_starts"))
     covered = F.transform("_starts", lambda s, j: F.least(F.lit(WINDOW), F.coalesce(F.get("_starts", j + 1) - s, F.lit(WINDOW))))
-    return found.select(*base, F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"))
+    repeated = F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long")
+    # The partition id, which always holds, keeps a later filter above this step. Spark would
+    # otherwise copy the steps into the filter, each as often as the next one mentions it.
+    return found.select(*base, F.when(F.spark_partition_id() >= 0, repeated).alias("n_repeat_words"))
 
 
 #: Word count and share of repeated words that a usable document needs; the rules below come after these.
@@ -87,15 +90,13 @@ def standard_rules() -> list[Rule]:
     ]
 
 
-def order_rules(measured: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> list[Rule]:
+def order_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
     """``rules`` sorted by rejections per unit of cost, the best first.
 
-    Both figures come from a sample of about ``sample_rows`` documents: a rule's
-    cost is the time it takes over the sample beyond that of reading it. The
-    order decides how soon the cascade can stop, never what it rejects.
+    ``sample`` holds measured documents: a rule's cost is the time it takes over
+    them beyond that of reading them. The order decides how soon the cascade can
+    stop, never what it rejects.
     """
-    share = min(1.0, sample_rows / max(1, measured.count()))
-    sample = saved(measured.sample(fraction=share, seed=3), "rule-sample")
 
     def timed(rejects: Column) -> tuple[float, int]:
         began = time.monotonic()
@@ -130,7 +131,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     rejected it, if any) and ``kept``. NULL and empty texts fail the base rules.
     """
     named = docs if text == "text" else docs.withColumn("text", F.col(text))
+    some = named.select("text").sample(fraction=min(1.0, 4000 / max(1, named.count())), seed=5)
+    rules = order_rules(saved(measures(some), "rule-measures"), standard_rules())
     measured = measures(named).withColumn("base_failed", BASE_FAILED)
-    cheap = named.select("text")
-    rules = order_rules(measures(cheap.sample(fraction=min(1.0, 4000 / max(1, cheap.count())), seed=5)), standard_rules())
     return cascade(measured, [Rule("base", F.col("base_failed")), *rules]).withColumn("kept", F.col("rejected_by").isNull())
