@@ -45,7 +45,12 @@ def test_sample_fraction_repeatability_and_membership(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     obs = read_table(spark, root, "observations")
     a = oj.stratified_observation_sample(spark, root)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, oj.stratified_observation_sample(spark, root).collect()))
+    whole, split = sorted(map(str, a.collect())), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:  # the same rows however the files are split
+        assert sorted(map(str, oj.stratified_observation_sample(spark, root).collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     totals = {r.element: r["count"] for r in obs.groupBy("element").count().collect()}
     kept = {r.element: r["count"] for r in a.groupBy("element").count().collect()}
     for element, n in totals.items():

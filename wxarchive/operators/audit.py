@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import MICROS_PER_DAY, delay_micros
 from wxarchive.operators.versions import KEY, OBSERVATION_COLUMNS
+from wxarchive.plans.workspace import saved
 
 
 def orphans(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -24,9 +25,11 @@ def orphans(observations: DataFrame, stations: DataFrame) -> DataFrame:
 def without_inventory(observations: DataFrame, stations: DataFrame, inventory: DataFrame) -> DataFrame:
     """Observation rows whose station is unknown or has no inventory row.
 
-    Inventory rows of ids that are not stations do not rescue a row.
+    Inventory rows of ids that are not stations do not rescue a row. The ids with
+    inventory are written down first: then both sides of the join come from plain
+    exchanges, and adaptive execution can split the partition of a busy station.
     """
-    inventoried = stations.select("id").join(inventory.select("id"), "id", "left_semi")
+    inventoried = saved(stations.select("id").join(inventory.select("id"), "id", "left_semi"), "inventoried-stations")
     return observations.join(inventoried, "id", "left_anti").select(*OBSERVATION_COLUMNS)
 
 

@@ -22,12 +22,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import EARTH_RADIUS_KM, to_double
 from wxarchive.functions.geo import chord_for_km, haversine_km, km_for_chord, unit_vector
+from wxarchive.operators.components import connected_components
 
 Metric = Callable[[Column, Column, Column, Column], Column]
 
@@ -45,16 +47,29 @@ def station_points(stations: DataFrame) -> DataFrame:
 def vectorized_metric(fn) -> Metric:
     """Turn a NumPy function ``fn(lat1, lon1, lat2, lon2) -> array`` into a column metric.
 
-    The function runs on Arrow batches in a pandas UDF, never row by row.
+    The function runs on Arrow batches in a pandas UDF, never row by row. Pairs
+    with a missing coordinate get NULL and are kept from it.
     """
 
     @F.pandas_udf("double")
     def _metric(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
-        return pd.Series(fn(a.to_numpy(), b.to_numpy(), c.to_numpy(), d.to_numpy()), dtype="float64")
+        sides = pd.concat([a, b, c, d], axis=1).astype("float64")
+        known = sides.notna().all(axis=1).to_numpy()
+        out = np.full(len(sides), np.nan)
+        if known.any():
+            out[known] = fn(*sides.to_numpy()[known].T)
+        return pd.Series(out).astype("Float64").where(known, pd.NA)
 
     return lambda lat1, lon1, lat2, lon2: _metric(lat1, lon1, lat2, lon2)
 
 
+def haversine_of_arrays(lat1, lon1, lat2, lon2):
+    """Great-circle distance in km between points given as arrays of degrees."""
+    a, b, c, d = np.radians([lat1, lon1, lat2, lon2])
+    h = np.sin((c - a) / 2) ** 2 + np.cos(a) * np.cos(c) * np.sin((d - b) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(h, 0, 1)))
+
+
 def pair_blocks(stations_in_country: int, per_block: int = 1000) -> int:
     """Number of hash blocks so that one block holds about ``per_block`` stations."""
     return max(1, -(-stations_in_country // per_block))
@@ -243,38 +258,6 @@ def within_radius(stations: DataFrame, latitude: float, longitude: float, radius
     return station_points(stations).select("id", d.alias("distance")).where(F.col("distance") <= radius_km)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Smallest vertex id reachable from each vertex, by iterated min-label propagation.
-
-    ``vertices`` has ``id``; ``edges`` has ``src, dst`` (either direction is
-    enough). Each round every vertex takes the smallest label among itself and
-    its neighbours; rounds stop when no label changes. The edge list is written
-    once, and labels are checkpointed each round, so the lineage stays short
-    and a lost executor costs at most one round.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = vertices.select("id", F.col("id").alias("label"))
-    if checkpoint:
-        both = both.checkpoint()
-        labels = labels.checkpoint()
-    while True:
-        offers = (
-            both.join(labels.select(F.col("id").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("_offer"))
-        )
-        updated = labels.join(offers, "id", "left").select(
-            "id",
-            F.least("label", "_offer").alias("label"),
-            F.coalesce(F.col("_offer") < F.col("label"), F.lit(False)).alias("_changed"),
-        )
-        if checkpoint:
-            updated = updated.checkpoint()
-        labels = updated.drop("_changed")
-        if updated.where("_changed").isEmpty():
-            return labels
-
-
 def proximity_clusters(stations: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """Connected components of stations linked when at most ``radius_km`` apart.
 
@@ -285,10 +268,9 @@ def proximity_clusters(stations: DataFrame, radius_km: float = 25.0) -> DataFram
     place = pts.groupBy("latitude", "longitude").agg(F.min("id").alias("vertex"))
     reps = place.select(F.col("vertex").alias("id"), "latitude", "longitude")
     edges = pairs_within(reps, radius_km).select(F.col("id1").alias("src"), F.col("id2").alias("dst"))
-    labels = connected_components(reps.select("id"), edges)
-    membership = pts.join(place, ["latitude", "longitude"]).join(
-        labels.select(F.col("id").alias("vertex"), F.col("label").alias("cluster_id")), "vertex"
-    )
+    labels = connected_components(edges).select(F.col("id").alias("vertex"), "label")
+    membership = pts.join(place, ["latitude", "longitude"]).join(labels, "vertex", "left").withColumn(
+        "cluster_id", F.coalesce("label", "vertex"))
     sizes = membership.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return membership.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
 

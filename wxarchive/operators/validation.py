@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 
 def write_validated(labelled: DataFrame, path: str) -> DataFrame:
-    """Write accepted rows to ``path/accepted`` and rejected rows with their reason to
-    ``path/quarantined`` (both Parquet, replacing earlier output), and return the
-    row count per reason (NULL reason: accepted) read back from what was written.
+    """Write accepted and quarantined rows apart, in one pass, and return all of them as written.
+
+    Below the new folder ``path`` lie ``rows/outcome=accepted``, ``rows/outcome=quarantined``
+    (with the reason) and ``counts``, a small table of ``reason, row_count`` (NULL: accepted).
     """
     spark = labelled.sparkSession
-    accepted, quarantined = f"{path}/accepted", f"{path}/quarantined"
-    labelled.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(accepted)
-    labelled.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantined)
-    ok = spark.read.parquet(accepted).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(None).cast("string").alias("reason"), "row_count"
-    )
-    bad = spark.read.parquet(quarantined).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
-    return ok.unionByName(bad)
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    labelled.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows").drop("outcome")
+    rows.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count")).coalesce(1).write.parquet(f"{path}/counts")
+    return rows.select(labelled.columns)

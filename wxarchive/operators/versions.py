@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import reported
@@ -31,14 +31,18 @@ KEY = ("id", "date", "element")
 VERSION_ORDER = ("loaded_at", "value", "source_flag", "measurement_flag", "quality_flag", "observation_time")
 
 
-def latest_versions(observations: DataFrame) -> DataFrame:
-    """One row per (id, date, element) with a date: the latest version, nine columns."""
+def latest_versions(observations: DataFrame, within: Iterable[Column] = ()) -> DataFrame:
+    """One row per (id, date, element) with a date: the latest version, nine columns.
+
+    With ``within``, one row per key and value of those columns, which are returned too.
+    """
+    within = list(within)
     payload = [c for c in OBSERVATION_COLUMNS if c not in KEY]
     return (
         observations.where(F.col("date").isNotNull())
-        .groupBy(*KEY)
+        .groupBy(*KEY, *within)
         .agg(F.max(F.struct(*VERSION_ORDER)).alias("_v"))
-        .select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in payload])
+        .select("*", *[F.col(f"_v.{c}").alias(c) for c in payload]).drop("_v")
     )
 
 

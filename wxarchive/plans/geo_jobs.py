@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,21 @@ def country_pair_distances(spark: SparkSession, root: str) -> DataFrame:
     return pairs
 
 
+def station_pair_distances_udf(
+    spark: SparkSession, root: str, country: str = "TK", metric: Callable = geo.haversine_of_arrays
+) -> DataFrame:
+    """One country's station pairs with the distance by a user's ``metric``, beside the built-in one.
+
+    ``metric`` takes four NumPy arrays (latitude and longitude of the first and the
+    second station) and returns one distance per pair; it never sees a pair with a
+    missing coordinate.
+    """
+    pairs = country_pair_distance_rows(spark, root, country).withColumnRenamed("distance", "native_distance")
+    sides = ("latitude1", "longitude1", "latitude2", "longitude2")
+    return pairs.withColumn("distance", geo.vectorized_metric(metric)(*map(F.col, sides))).select(
+        "id1", "latitude1", "longitude1", "id2", "latitude2", "longitude2", "distance", "native_distance")
+
+
 _PTS = ("(SELECT id, TRY_CAST(trim(latitude) AS DOUBLE) AS lat, TRY_CAST(trim(longitude) AS DOUBLE) AS lon "
         "FROM stations)")
 
@@ -38,8 +55,12 @@ WHERE starts_with(a.id, 'TK') AND starts_with(b.id, 'TK')
 """
 
 
+STATION_PAIR_DISTANCES_UDF_SQL = f"SELECT *, distance AS native_distance FROM ({COUNTRY_PAIR_DISTANCES_SQL})"
+
+
 def closest_station_pair(spark: SparkSession, root: str, country: str = "TK", k: int = 1) -> DataFrame:
     """The ``k`` closest pairs of one country's stations (default 'TK', k = 1)."""
+    ensure_checkpoint_dir(spark)
     pts = geo.station_points(read_table(spark, root, "stations")).where(F.col("id").startswith(country))
     return geo.closest_pairs(pts, k)
 

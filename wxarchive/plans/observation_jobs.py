@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.operators import audit, observations as obs_ops
 from wxarchive.plans.sql import RAINFALL_MEANS_SQL
-from wxarchive.plans.workspace import job_path
+from wxarchive.plans.workspace import fresh_path, job_path
 from wxarchive.sources.sinks import write_checked_csv
 from wxarchive.sources.tables import read_table
 
@@ -270,8 +270,7 @@ def observation_validation_quarantine(spark: SparkSession, root: str) -> DataFra
     from wxarchive.operators.validation import write_validated
 
     labelled = audit.quarantine_labels(_t(spark, root, "observations"), _t(spark, root, "stations"))
-    write_validated(labelled, job_path(spark, "validated"))
-    return labelled
+    return write_validated(labelled, fresh_path(spark, "validated", "run"))
 
 
 OBSERVATION_VALIDATION_QUARANTINE_SQL = f"""
@@ -289,8 +288,30 @@ def trial_sample_rows(spark: SparkSession, root: str, n: int = 1000) -> DataFram
 def stratified_observation_sample(
     spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240101
 ) -> DataFrame:
-    """Each row kept independently with probability ``fraction``, reproducibly by ``seed``."""
-    return _t(spark, root, "observations").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``, reproducibly by ``seed``.
+
+    A row is drawn by its place in its file, so the sample does not depend on how
+    the files are split among tasks, and repeated rows are drawn one by one.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return _t(spark, root, "observations").where(F.pmod(place, F.lit(1_000_000_000)) < round(fraction * 1_000_000_000))
+
+
+def observations_by_source_year(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and stations that each data source contributes per year of observation.
+
+    Rows are first counted per station, so that no task gathers the ids of a busy source.
+    """
+    per_station = _t(spark, root, "observations").groupBy("source_flag", F.year("date").alias("year"), "id").agg(
+        F.count(F.lit(1)).alias("row_count"))
+    return per_station.groupBy("source_flag", "year").agg(
+        F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("stations"))
+
+
+OBSERVATIONS_BY_SOURCE_YEAR_SQL = """
+SELECT source_flag, CAST(year(date) AS INTEGER) AS year, count(*) AS row_count, count(DISTINCT id) AS stations
+FROM observations GROUP BY ALL
+"""
 
 
 def approx_distinct_stations_per_country_year(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,12 @@ batches came in. ``compact`` folds the log into one base table when it grows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wxarchive.functions.columns import utc_day
 from wxarchive.operators.versions import OBSERVATION_COLUMNS, latest_versions
-from wxarchive.streaming.changelog import BATCH, read_changes
+from wxarchive.streaming.changelog import BATCH, batch_writer, read_changes
+from wxarchive.streaming.jobs import run_batches
 
 
 def upsert_batch(batch: DataFrame, table: str, batch_id: int) -> None:
@@ -26,7 +29,28 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return latest_versions(read_changes(spark, table).drop(BATCH)).select(*OBSERVATION_COLUMNS)
 
 
+def run_upserts(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Merge each arrived micro-batch into the keyed table, then stop."""
+    run_batches(stream, table, checkpoint, latest_versions)
+
+
+def upsert_days(rows: DataFrame, table: str) -> None:
+    """Merge rows as one batch per UTC calendar day of arrival, all days in one job.
+
+    A day's batch is named by its days since 1970. Days that come again replace
+    their batch, other days stay.
+    """
+    day = F.unix_date(utc_day("loaded_at"))
+    versions = latest_versions(rows, [day.alias(BATCH)])
+    versions.repartition(BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(table)
+
+
 def compact(spark: SparkSession, table: str, out: str) -> DataFrame:
-    """Write the merged table once to ``out`` (a new folder) and return it."""
-    read_latest(spark, table).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Start a new table at ``out`` with everything merged into one batch, and return it.
+
+    The batch has the number of the newest one merged, so later batches of the
+    same stream go on from there and are read together with it.
+    """
+    newest = read_changes(spark, table).agg(F.max(BATCH)).first()[0]
+    batch_writer(out)(read_latest(spark, table), newest)
+    return read_latest(spark, out)
