@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive.llm import licenses, mixing, nearest, pieces, quality_model, quality_rules, simhash, token_files, warc
 
-#: Documents that the quality classifier never learns from, to measure it on: a quarter, by id.
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
-
 #: Score from which a document counts as good.
 GOOD = 0.7
 
 
+def held_out() -> Column:
+    """Documents that the quality classifier never learns from, to measure it on: a quarter, by id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -79,6 +81,6 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     Returns ``doc_id, held_out, score, predicted``.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    model = quality_model.train(docs, spark.read.parquet(f"{root}/labels.parquet"), ~HELD_OUT)
+    model = quality_model.train(docs, spark.read.parquet(f"{root}/labels.parquet"), ~held_out())
     scored = quality_model.score_documents(docs, model)
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -70,8 +70,9 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(*base, F.when(F.spark_partition_id() >= 0, repeated).alias("n_repeat_words"))
 
 
-#: Word count and share of repeated words that a usable document needs; the rules below come after these.
-BASE_FAILED = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+def base_failed() -> Column:
+    """Under 20 words, or more than 30% of the words in repeated windows."""
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
 def _count(pattern: str) -> Column:
@@ -133,5 +134,5 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     named = docs if text == "text" else docs.withColumn("text", F.col(text))
     some = named.select("text").sample(fraction=min(1.0, 4000 / max(1, named.count())), seed=5)
     rules = order_rules(saved(measures(some), "rule-measures"), standard_rules())
-    measured = measures(named).withColumn("base_failed", BASE_FAILED)
+    measured = measures(named).withColumn("base_failed", base_failed())
     return cascade(measured, [Rule("base", F.col("base_failed")), *rules]).withColumn("kept", F.col("rejected_by").isNull())
