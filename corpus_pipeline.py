@@ -23,7 +23,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier finds good."""
-    model = quality_model.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~jobs.HELD_OUT)
+    model = quality_model.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~jobs.held_out())
     scored = quality_model.score_documents(docs, model, keep=tuple(docs.columns) + ("text",) * ("text" not in docs.columns))
     return scored.where(F.col("score") >= jobs.GOOD).select(docs.columns)
 
