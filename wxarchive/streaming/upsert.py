@@ -37,12 +37,12 @@ def run_upserts(stream: DataFrame, table: str, checkpoint: str) -> None:
 def upsert_days(rows: DataFrame, table: str) -> None:
     """Merge rows as one batch per UTC calendar day of arrival, all days in one job.
 
-    A day's batch is named by its days since 1970. Days that come again replace
-    their batch, other days stay.
+    The column ``batch`` holds the day, as days since 1970. A day that comes again
+    adds rows that the merge drops, so replays change nothing, and the number of
+    files follows the data and not the calendar.
     """
     day = F.unix_date(utc_day("loaded_at"))
-    versions = latest_versions(rows, [day.alias(BATCH)])
-    versions.repartition(BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(table)
+    latest_versions(rows, [day.alias(BATCH)]).write.mode("append").parquet(table)
 
 
 def compact(spark: SparkSession, table: str, out: str) -> DataFrame:
