@@ -132,18 +132,17 @@ class Codec:
         self.model = read_model(content)
         self.tokenizer = build(self.model)
         self.normalizer = self.tokenizer.normalizer
-        self.bare = build(self.model)
-        self.bare.normalizer = None
+        self.tokenizer.normalizer = None  # texts are normalised whole, before they are cut into words
         self.reference = SentencePieceProcessor(model_proto=content)
         crossing = any(MARK in piece.lstrip(MARK) for piece, _, kind in self.model.pieces if kind == NORMAL)
         self.words = PieceEncoder(
             r"(?s:.+)" if crossing else f"{MARK}*[^{MARK}]+|{MARK}+",
-            r"(?!)" if crossing else f"(?<=[^{MARK}])(?={MARK})", self._encode)
+            r"(?!)" if crossing else f"(?<=[^{MARK}])(?={MARK})", self._encode, 150_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of normalised words, as signed 32-bit integers."""
         plain = [w[self.model.add_dummy_prefix and w.startswith(MARK):].replace(MARK, " ") for w in words]
-        ids = [e.ids for e in self.bare.encode_batch_fast(words, add_special_tokens=False)]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         expected = self.reference.encode(plain, num_threads=1)
         mark = [self.reference.piece_to_id(MARK)]
         return [
