@@ -11,7 +11,7 @@ from wxarchive.llm.text import n_words
 from wxarchive.plans.workspace import saved
 
 #: Slices of the shuffled order of a source; only the slice at the cut is sorted.
-SLICES = 65_536
+SLICES = 1024
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
