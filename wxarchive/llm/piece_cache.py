@@ -17,20 +17,21 @@ class PieceEncoder:
 
     Two generations of at most ``remembered`` pieces each are held. When the
     younger is full it becomes the older one, and pieces still in use move on.
+    About ``block`` characters are handled at once, which bounds memory for very
+    long texts.
     """
 
-    #: Characters handled at once, which bounds memory for very long texts.
-    BLOCK = 1_000_000
-
-    def __init__(self, piece: str, boundary: str, encode: Callable[[list[str]], Iterable], remembered: int = 500_000):
+    def __init__(
+        self, piece: str, boundary: str, encode: Callable[[list[str]], Iterable], remembered: int = 500_000, block: int = 1_000_000
+    ):
         self.piece, self.boundary = re.compile(piece), re.compile(boundary)
-        self.encode, self.remembered = encode, remembered
+        self.encode, self.remembered, self.block = encode, remembered, block
         self.young, self.old = {}, {}
 
     def blocks(self, text: str) -> Iterator[str]:
-        """Cut a text at boundaries into parts of about :data:`BLOCK` characters."""
+        """Cut a text at boundaries into parts of about ``block`` characters."""
         start = 0
-        while len(text) - start > self.BLOCK and (cut := self.boundary.search(text, start + self.BLOCK)):
+        while len(text) - start > self.block and (cut := self.boundary.search(text, start + self.block)):
             yield text[start:cut.start()]
             start = cut.start()
         yield text[start:]
@@ -42,7 +43,7 @@ class PieceEncoder:
             for block in self.blocks(text):
                 waiting.append((i, self.piece.findall(block)))
                 size += len(block)
-                if size >= self.BLOCK:
+                if size >= self.block:
                     yield self._values(waiting)
                     waiting, size = [], 0
         if waiting:

@@ -137,7 +137,7 @@ class Codec:
         crossing = any(MARK in piece.lstrip(MARK) for piece, _, kind in self.model.pieces if kind == NORMAL)
         self.words = PieceEncoder(
             r"(?s:.+)" if crossing else f"{MARK}*[^{MARK}]+|{MARK}+",
-            r"(?!)" if crossing else f"(?<=[^{MARK}])(?={MARK})", self._encode, 150_000)
+            r"(?!)" if crossing else f"(?<=[^{MARK}])(?={MARK})", self._encode, remembered=30_000, block=200_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of normalised words, as signed 32-bit integers."""
