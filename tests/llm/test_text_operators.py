@@ -9,10 +9,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wxarchive.llm import chat, licenses, mixing, nearest, pieces, quality_model, quality_rules, simhash, token_files, warc
+from wxarchive.llm import chat, licenses, mixing, nearest, pieces, quality_model, quality_rules, simhash, tasks, token_files, warc
 
 DOCS = "doc_id long, text string, source string, size string"
 
@@ -210,3 +211,10 @@ def test_empty_tables(spark):
     assert warc.read_archives(warc.write_deduplicated(warc.resolve_revisits(warc.write_archives(none, "doc_id", "source", "text")))).count() == 0
     model = quality_model.train(none, spark.createDataFrame([], "doc_id long, quality int"), F.lit(True))
     assert quality_model.score_documents(none, model).count() == 0
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    rows = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("ab"), 5000).alias("text"))
+    sizes = tasks.map_batches(rows, lambda batches: (pa.record_batch({"rows": [b.num_rows], "bytes": [b.nbytes]}) for b in batches), "rows long, bytes long")
+    got = sizes.agg(F.sum("rows"), F.max("bytes")).first()
+    assert got[0] == 4000 and got[1] < 5_000_000

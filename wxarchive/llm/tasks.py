@@ -15,6 +15,10 @@ from wxarchive.plans.workspace import job_path
 
 _SHIPPED: set[str] = set()
 
+#: Session setting for how much data Python gets at once, and its value where the session has none.
+#: Spark's own default counts on short rows; with long texts its batches take hundreds of MB per executor.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send the package's source to the executors, once per application."""
@@ -33,6 +37,9 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``rows.mapInArrow(function, schema)`` where the executors need not have the package installed."""
-    ship_package(rows.sparkSession)
+    """``rows.mapInArrow(function, schema)`` in small batches, where the executors need not have the package installed."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
     return rows.mapInArrow(function, schema)
