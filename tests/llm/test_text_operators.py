@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wxarchive.llm import chat, licenses, mixing, nearest, pieces, quality_model, quality_rules, simhash, tasks, token_files, warc
 
 DOCS = "doc_id long, text string, source string, size string"
@@ -199,6 +200,17 @@ def test_classifier_on_held_out_documents(spark, data_dir):
     assert (judged.score[judged.quality == 1] >= 0.7).mean() >= 0.95
 
 
+def test_classifier_keeps_clean_documents_after_rules(spark, scratch):
+    """Made-up prose; most labelled documents are bad ones that an earlier step has removed."""
+    rng = random.Random(5)
+    vocabulary = ["river", "stone", "window", "evening", "letter", "garden", "slowly", "bridge", "and", "the", "under", "music"]
+    rows = [(i, " ".join(rng.choices(vocabulary, k=rng.randrange(40, 200)))) for i in range(600)]
+    labels = [(i, 1) for i in range(300)] + [(i, 0) for i in range(1000, 1600)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    clean = spark.createDataFrame(rows, "doc_id long, text string")
+    assert corpus_pipeline.apply_quality_classifier(spark, clean, scratch).count() >= 0.98 * len(rows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     path = os.environ["TOKENIZER_DIR"]

@@ -100,10 +100,13 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quali
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``; only rows
     where ``learn`` (over ``doc_id``) holds are used from either. The class prior is
-    the share of good documents among all labelled rows of that part, kept
-    between 5% and 95%. Without good documents every document scores the prior.
+    the share of good documents among the labelled rows of that part whose document
+    is in ``docs``, kept between 5% and 95%: labels of documents that were removed
+    earlier say nothing about the mixture. Without good documents every document
+    scores the prior.
     """
-    known = labels.where(learn & F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    known = labels.where(learn & F.col(label).isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi").select(
+        "doc_id", F.col(label).cast("int").alias("label"))
     n, good = known.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
     prior = min(0.95, max(0.05, good / n)) if n else 0.5
     trusted = known.where("label = 1").sample(fraction=min(1.0, samples / max(1, good)), seed=1).select("doc_id").distinct()
