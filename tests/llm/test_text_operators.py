@@ -190,6 +190,18 @@ def test_license_notices_with_gaps(spark):
     assert found[2].license == "MIT text" and 0.95 < found[2].coverage < 1.0 and found[2].start == 0
 
 
+def test_each_notice_with_a_word_changed():
+    """Real notices inside made-up sentences; a changed name or version may leave the license open, never the notice."""
+    known = [licenses.Notice(name, text, 0.8) for name, text in licenses.templates()]
+    for notice in licenses.NOTICES.values():
+        words = notice.split()
+        for i in range(len(words)):
+            text = " ".join(["Intro here.", *words[:i], "changed", *words[i + 1:], "Further on."])
+            found = licenses.find_notices(text, known)
+            assert found and max(end - start for _, _, start, end in found) >= 0.6 * len(notice), text
+    assert licenses.find_notices("Released under an MIT License", known) == [("MIT", 0.8, 0, 29)]
+
+
 def test_classifier_on_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2

@@ -1,18 +1,20 @@
 """License notices in documents: which, how complete, and where.
 
-The notices are few, so their fingerprints fit an index that travels with the
-job. Documents are matched against it where they lie; nothing is shuffled.
+The notices are few, so they travel with the job. Documents are matched against
+them where they lie; nothing is shuffled. A match may lack a share of the notice's
+words. That leaves at least one of any set of more words, so documents without
+a notice's few rarest words are passed over, and no match is lost by that.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,106 +39,140 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+#: Reported for a notice that fits several licenses equally well, such as one with a name that is not known.
+UNKNOWN = "unknown"
+
+
+def templates() -> list[tuple[str, str]]:
+    """All known notices as ``(license, text)``."""
+    return list(NOTICES.items())
+
+
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
+#: Words too frequent in any text to look for first.
+_FREQUENT = frozenset("a an and any are as at be by for from in is it may not of on or such that the this to under version with work you your".split())
+
 
-class Index(NamedTuple):
-    """Inverted index of notices: word numbers, and fingerprints to ``(notice, word position)``."""
+class Notice:
+    """The words of one notice, and what finding at least the share ``least`` of them in order takes."""
 
-    names: list[str]
-    words: list[list[str]]
-    first: dict[str, set[str]]
-    postings: dict[int, list[tuple[int, int]]]
-    shingle: int
+    def __init__(self, name: str, text: str, least: float):
+        self.name, self.words = name, _WORD.findall(text.lower())
+        self.need = max(1, math.ceil(least * len(self.words) - 1e-9))
+        self.spare = len(self.words) - self.need
+        self.reach = len(self.words) + max(8, len(self.words) // 4)  # words from the first to the last, others between them included
+        self.counts = Counter(self.words)
+        rarest = sorted(self.words, key=lambda w: (w in _FREQUENT, -len(w), w))
+        self.anchors = frozenset(rarest[:self.spare + 1])
 
+    def _masks(self, words: list[str]) -> dict[str, int]:
+        places = defaultdict(list)
+        for i, word in enumerate(words):
+            places[word].append(i)
+        return {word: sum(1 << i for i in at) for word, at in places.items()}
 
-def _hashes(words: list[str], size: int) -> list[int]:
-    return [xxhash.xxh64_intdigest(" ".join(words[i:i + size])) for i in range(len(words) - size + 1)]
+    @cached_property
+    def forward(self) -> dict[str, int]:
+        return self._masks(self.words)
 
+    @cached_property
+    def backward(self) -> dict[str, int]:
+        return self._masks(self.words[::-1])
 
-def build_index(notices: Mapping[str, str], shingle: int = 5, window: int = 4) -> Index:
-    """Winnow each notice: of every ``window`` shingle hashes in a row, the smallest goes into the index."""
-    names, words = list(notices), [_WORD.findall(text.lower()) for text in notices.values()]
-    postings, first = defaultdict(list), defaultdict(set)
-    for k, own in enumerate(words):
-        hashes = _hashes(own, shingle)
-        chosen = {min(range(i, min(i + window, len(hashes))), key=lambda j: (hashes[j], -j)) for i in range(max(1, len(hashes) - window + 1)) if hashes}
-        for i in chosen:
-            postings[hashes[i]].append((k, i))
-            first[own[i]].add(" ".join(own[i:i + shingle]))
-    return Index(names, words, dict(first), dict(postings), shingle)
+    def possible(self, words: set[str]) -> bool:
+        """Whether a text with these distinct words can hold enough of the notice."""
+        return not self.anchors.isdisjoint(words) and sum(n for word, n in self.counts.items() if word not in words) <= self.spare
+
+
+def common_lengths(masks: dict[str, int], size: int, words: Iterable[tuple[int, str]]) -> Iterator[tuple[int, int]]:
+    """``(position, length)`` of the longest common subsequence of a notice and the words up to each position.
+
+    One bit per word of the notice, zero where the length grows (Hyyrö's bit-parallel recurrence).
+    """
+    full = state = (1 << size) - 1
+    for at, word in words:
+        if mask := masks.get(word):
+            both = state & mask
+            state = ((state + both) | (state - both)) & full
+            yield at, size - state.bit_count()
 
 
-def align(notice: list[str], words: list[str], start: int, band: int = 8) -> tuple[int, int, int]:
-    """Best alignment of a notice with the words around ``start``: ``(matched words, first, last)``.
+def find_in(notice: Notice, words: list[str], low: int, high: int) -> Iterator[tuple[int, int, int]]:
+    """``(matched words, first, last)`` of each place in ``words[low:high]`` that holds enough of the notice.
 
-    Word ``i`` of the notice may match word ``start + i + s`` for shifts ``s`` of at
-    most ``band``, in order; the matched words are as many as possible, and of
-    equal choices the earliest end wins.
+    A matched word counts three, and each word of the span costs one; the best
+    end is taken, then the best start for it.
     """
-    width = 2 * band + 1
-    rows = [[0] * (width + 1)]
-    for i, word in enumerate(notice):
-        above, row = rows[-1], []
-        for s in range(width):  # column s is the document's word start + i + s - band
-            at = start + i + s - band
-            hit = above[s] + 1 if 0 <= at < len(words) and words[at] == word else 0
-            row.append(max(above[s + 1], row[-1] if row else 0, hit))
-        rows.append([*row, row[-1]])
-    i, s, ends = len(notice), width - 1, []
-    while i and rows[i][s]:
-        if s and rows[i][s - 1] == rows[i][s]:
-            s -= 1
-        elif rows[i - 1][s + 1] == rows[i][s]:
-            i, s = i - 1, min(s + 1, width - 1)
-        else:
-            ends.append(start + i - 1 + s - band)
-            i -= 1
-    return rows[-1][-1], min(ends, default=start), max(ends, default=start)
-
-
-def find_notices(text: str, index: Index, least: float) -> list[tuple[str, float, int, int]]:
+    parts = [(low, high, low)]
+    while parts:
+        low, high, earliest = parts.pop()  # only ends from ``earliest`` on are left to look at
+        if high - max(low, earliest) < 1 or high - low < notice.need:
+            continue
+        here = common_lengths(notice.forward, len(notice.words), zip(range(low, high), words[low:high]))
+        ends = [(at - 3 * n, at) for at, n in here if n >= notice.need and at >= earliest]
+        if not ends:
+            continue
+        last = min(ends)[1]
+        back = range(last, max(low, last - notice.reach + 1) - 1, -1)
+        lengths = list(common_lengths(notice.backward, len(notice.words), ((i, words[i]) for i in back)))
+        starts = [(-at - 3 * n, -at, n) for at, n in lengths if n >= notice.need]
+        if starts:
+            _, first, matched = min(starts)
+            yield matched, -first, last
+            parts += [(low, -first, earliest), (last + 1, high, last + 1)]
+        else:  # too far apart to be one notice; an end one word off can match only one word more
+            step = notice.need - lengths[-1][1]
+            parts += [(low, last - step + 1, earliest), (max(low, last + step - notice.reach + 1), high, last + step)]
+
+
+def find_notices(text: str, notices: list[Notice]) -> list[tuple[str, float, int, int]]:
     """``(license, coverage, start, end)`` of each notice in a text, by position.
 
-    ``start`` and ``end`` are code points. Of overlapping matches the one with
-    more matched words stays.
+    ``start`` and ``end`` are code points. Of overlapping matches the one stays
+    that has most matched words after those unmatched on either side are taken off.
     """
     spots = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spots]
-    found = set()
-    for i, word in enumerate(words):
-        if word in index.first and (key := " ".join(words[i:i + index.shingle])) in index.first[word]:
-            found |= {(k, i - at) for k, at in index.postings[xxhash.xxh64_intdigest(key)]}
-    matches = []
-    for k, start in found:
-        matched, first, last = align(index.words[k], words, start)
-        if matched >= least * len(index.words[k]):
-            matches.append((-matched, first, last, k))
-    kept: list[tuple[int, int, int, int]] = []
-    for match in sorted(matches):
-        if all(match[2] < other[1] or match[1] > other[2] for other in kept):
-            kept.append(match)
-    return [(index.names[k], -n / len(index.words[k]), spots[a][0], spots[b][1]) for n, a, b, k in sorted(kept, key=lambda m: m[1])]
+    distinct, matches = set(words), set()
+    for k, notice in enumerate(notices):
+        if len(words) < notice.need or not notice.possible(distinct):
+            continue
+        done = 0  # windows overlap by half, so that each possible span lies within one
+        for at in (i for i, word in enumerate(words) if word in notice.anchors):
+            end = min(len(words), at + notice.reach)
+            while done < end:
+                low = max(done - notice.reach, at - notice.reach, 0)
+                done = min(len(words), low + 2 * notice.reach)
+                matches |= {(3 * n - len(notice.words) - (b - a + 1), n, a, b, k) for n, a, b in find_in(notice, words, low, done)}
+    kept: list[tuple[int, int, str, float]] = []
+    ranked = sorted(matches, key=lambda m: (-m[0], m[2], m[3], m[4]))
+    for score, n, a, b, k in ranked:
+        if all(b < other[0] or a > other[1] for other in kept):
+            names = {notices[m[4]].name for m in ranked if m[0] == score and m[2] <= b and m[3] >= a}
+            kept.append((a, b, notices[k].name if len(names) == 1 else UNKNOWN, n / len(notices[k].words)))
+    return [(name, coverage, spots[a][0], spots[b][1]) for a, b, name, coverage in sorted(kept)]
 
 
 def scan_licenses(
-    docs: DataFrame, notices: Mapping[str, str] = NOTICES, doc_id: str = "doc_id", text: str = "text", least: float = 0.8
+    docs: DataFrame, notices: Iterable[tuple[str, str]] | None = None, doc_id: str = "doc_id", text: str = "text", least: float = 0.8
 ) -> DataFrame:
     """One row per license notice in a document: ``doc_id, license, coverage, start, end``.
 
+    ``notices`` are pairs of a license and its text, by default :func:`templates`.
     A notice counts if at least the share ``least`` of its words is there in order;
     ``coverage`` is that share, ``start`` and ``end`` bound the notice in code
     points. NULL and empty texts have no notices; a repeated row reports its own.
     """
-    index = build_index(notices)
-    markers = {max(key.split(" "), key=len) for keys in index.first.values() for key in keys}
+    known = [Notice(name, notice, least) for name, notice in (templates() if notices is None else notices)]
+    anchors = frozenset().union(*(notice.anchors for notice in known))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
                 (i, *match)
-                for i, text in enumerate(batch.column(1).to_pylist()) if any(map(text.lower().__contains__, markers))
-                for match in find_notices(text, index, least)
+                for i, text in enumerate(batch.column(1).to_pylist()) if not anchors.isdisjoint(_WORD.findall(text.lower()))
+                for match in find_notices(text, known)
             ]
             at, names, coverage, start, end = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
