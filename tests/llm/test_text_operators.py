@@ -202,6 +202,18 @@ def test_each_notice_with_a_word_changed():
     assert licenses.find_notices("Released under an MIT License", known) == [("MIT", 0.8, 0, 29)]
 
 
+def test_similar_licenses_are_told_apart():
+    known = [licenses.Notice(name, text, 0.8) for name, text in licenses.templates()]
+    header = licenses.NOTICES["GPL header"]
+    cases = {
+        header: "GPL header", header.replace("GNU", "GNU Affero"): "AGPL header", header.replace("GNU", "GNU Lesser"): "LGPL header",
+        "Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+        "Released under the BSD License": "BSD", "Released under the Unheard License": licenses.UNKNOWN,
+    }
+    for text, name in [*cases.items(), *((text, name) for name, text in licenses.templates())]:
+        assert [(found[0], found[1] >= 0.8) for found in licenses.find_notices(text, known)] == [(name, True)]
+
+
 def test_classifier_on_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2

@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +38,24 @@ NOTICES = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "LGPL header": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation",
+    "AGPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation",
+}
+
+#: How short notices name a license.
+TITLES = {
+    "MIT": "the MIT License", "BSD": "the BSD License", "ISC": "the ISC License", "Apache-2.0": "the Apache License, Version 2.0",
+    "GPL-2.0": "the GNU General Public License, version 2", "GPL-3.0": "the GNU General Public License, version 3",
+    "LGPL-2.1": "the GNU Lesser General Public License, version 2.1", "LGPL-3.0": "the GNU Lesser General Public License, version 3",
+    "AGPL-3.0": "the GNU Affero General Public License, version 3", "MPL-2.0": "the Mozilla Public License, version 2.0",
+    "EPL-1.0": "the Eclipse Public License, version 1.0", "EPL-2.0": "the Eclipse Public License, version 2.0",
+    "CC0-1.0": "the Creative Commons CC0 1.0 Universal License",
+}
+COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
 #: Reported for a notice that fits several licenses equally well, such as one with a name that is not known.
@@ -44,8 +63,16 @@ UNKNOWN = "unknown"
 
 
 def templates() -> list[tuple[str, str]]:
-    """All known notices as ``(license, text)``."""
-    return list(NOTICES.items())
+    """All known notices as ``(license, text)``: headers, short notices and whole license texts."""
+    found = [*NOTICES.items(), ("LGPL header", NOTICES["GPL header"].replace("GNU", "GNU Lesser"))]
+    for name, title in TITLES.items():
+        found += [(name, f"{start} {title}") for start in ("Released under", "Licensed under", "This work is licensed under")]
+    for short, long in COMMONS.items():
+        for version, scope in (("3.0", "Unported"), ("4.0", "International")):
+            name = f"CC-{short}-{version}"
+            found += [(name, f"Licensed under CC {short} {version}"), (name, f"Creative Commons {long} {version} {scope} Public License"),
+                      (name, f"This work is licensed under a Creative Commons {long} {version} {scope} License")]
+    return found + [(path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
 
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
