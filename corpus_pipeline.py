@@ -29,14 +29,8 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
-
-    The ids to drop are fewer than those to keep, so they are what the documents
-    are joined with. Documents without an id stay.
-    """
-    groups = simhash.near_duplicates(docs)
-    dropped = saved(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "dropped-documents")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates."""
+    return simhash.one_of_each_group(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,6 +74,14 @@ def test_simhash_groups_match_all_pairs(docs, texts):
     assert all((r.fingerprint, r.component_id) == (f"{prints[r.doc_id]:016x}", root[r.doc_id]) for r in rows)
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Made-up texts whose ids are missing, repeated or shared by different texts."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (7, d), (None, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (2, b), (None, c), (7, d), (None, None)], key=str)
+
+
 def test_near_links_in_split_groups(spark, monkeypatch):
     rng = random.Random(9)
     centre = [rng.getrandbits(64) for _ in range(6)]

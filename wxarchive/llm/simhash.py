@@ -58,16 +58,17 @@ def fingerprint(text: str, shingle: int = 4, seed: int = 42) -> int:
     return int(np.packbits(2 * set_bits > len(starts), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` (as a signed long) of every whole text; NULL texts have no words."""
+def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, row: Column | None = None) -> DataFrame:
+    """``doc_id``, the string ``row`` and the ``fingerprint`` (as a signed long) of every whole text; NULL texts have no words."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             found = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view(np.int64))], ["doc_id", "row", "fingerprint"])
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return map_batches(rows, batches, "doc_id long, fingerprint long")
+    own = F.lit(None).cast("string") if row is None else row
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), own.alias("row"))
+    return map_batches(rows, batches, "doc_id long, row string, fingerprint long")
 
 
 def block_masks(distance: int, population: int) -> list[int]:
@@ -162,6 +163,15 @@ def _paths(rows: np.ndarray, distance: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ends[:-1][together]), pa.array(ends[1:][together])], ["src", "dst"])
 
 
+def _smallest(own: DataFrame, value: Column, distance: int) -> DataFrame:
+    """For each fingerprint, as ``_print``, the smallest ``value`` in all its component, as ``smallest``."""
+    classes = saved(own.groupBy("fingerprint").agg(F.min(value).alias("first")), "simhash-classes")
+    labels = connected_components(near_links(classes.select("fingerprint"), distance)).withColumnRenamed("id", "fingerprint")
+    linked = classes.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    smallest = saved(linked.groupBy("label").agg(F.min("first").alias("smallest")), "simhash-components")
+    return saved(linked.join(smallest, "label").select(F.col("fingerprint").alias("_print"), "smallest"), "simhash-members")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
     """Each document's ``fingerprint`` (16 hexadecimal digits) and ``component_id``.
 
@@ -174,12 +184,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Equal fingerprints are one vertex, so exact copies cost nothing further.
     """
     own = saved(fingerprints(docs, doc_id, text, shingle), "simhash-documents")
-    classes = saved(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-classes")
-    labels = connected_components(near_links(classes.select("fingerprint"), distance)).withColumnRenamed("id", "fingerprint")
-    linked = classes.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    smallest = linked.groupBy("label").agg(F.min("first").alias("component_id"))
-    members = saved(
-        linked.join(saved(smallest, "simhash-components"), "label").select(F.col("fingerprint").alias("_print"), "component_id"),
-        "simhash-members")
-    return own.join(members, F.col("fingerprint") == F.col("_print")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return own.join(_smallest(own, F.col("doc_id"), distance), F.col("fingerprint") == F.col("_print")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("smallest").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, distance: int = 4) -> DataFrame:
+    """One row of ``docs`` (with ``doc_id`` and ``text``) of each group of near-duplicates.
+
+    It is the one with the smallest id; rows without an id come last. Rows are told
+    apart by a hash of all their columns, so ids may be missing or repeated.
+    """
+    values = [part for c in docs.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    row = F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2)])
+    own = saved(fingerprints(docs, row=row), "simhash-documents")
+    rank = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
+    judged = own.join(_smallest(own, rank, distance), F.col("fingerprint") == F.col("_print")).select(
+        F.col("row").alias("_row"), (F.col("row") == F.col("smallest.row")).alias("stays"))
+    special = saved(
+        judged.groupBy("_row").agg(F.first("stays").alias("stays"), F.count(F.lit(1)).alias("copies")).where("not stays or copies > 1"),
+        "simhash-dropped")
+    marked = docs.withColumn("_row", row)
+    repeated = marked.join(special.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return marked.join(special, "_row", "left_anti").unionByName(repeated).select(docs.columns)
