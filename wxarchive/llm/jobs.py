@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxarchive.llm import licenses, mixing, nearest, pieces, quality_model, quality_rules, simhash, token_files, warc
+from wxarchive.llm import licenses, mixing, nearest, packing, pieces, quality_model, quality_rules, simhash, token_files, warc
 
 #: Score from which a document counts as good.
 GOOD = 0.7
@@ -84,3 +84,14 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality_model.train(docs, spark.read.parquet(f"{root}/labels.parquet"), ~held_out())
     scored = quality_model.score_documents(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of at most 2,048 tokens, each document ending with id 1.
+
+    Returns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset`` per piece of a document.
+    """
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    packed = packing.pack_texts(docs, tokenizer or _tokenizer("byte_bpe_50k.json"), end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("example_tokens").alias("doc_tokens"),
+                         "sequence_id", "offset")

@@ -13,7 +13,8 @@ class PieceEncoder:
     matches the parts between such boundaries, and ``boundary`` (zero width) a
     place where any text may be cut. ``encode`` maps a list of distinct pieces
     to one value each; the values of a text's pieces, in order, describe the
-    whole text. Words repeat, so most pieces are looked up.
+    whole text. Words repeat, so most pieces are looked up. Strings in ``special``
+    are pieces wherever they occur, and the text on either side is cut by itself.
 
     Two generations of at most ``remembered`` pieces each are held. When the
     younger is full it becomes the older one, and pieces still in use move on.
@@ -22,9 +23,11 @@ class PieceEncoder:
     """
 
     def __init__(
-        self, piece: str, boundary: str, encode: Callable[[list[str]], Iterable], remembered: int = 500_000, block: int = 1_000_000
+        self, piece: str, boundary: str, encode: Callable[[list[str]], Iterable], remembered: int = 500_000, block: int = 1_000_000,
+        special: Iterable[str] = (),
     ):
         self.piece, self.boundary = re.compile(piece), re.compile(boundary)
+        self.special = re.compile(f"({'|'.join(map(re.escape, special))})") if special else None
         self.encode, self.remembered, self.block = encode, remembered, block
         self.young, self.old = {}, {}
 
@@ -36,13 +39,21 @@ class PieceEncoder:
             start = cut.start()
         yield text[start:]
 
+    def cut(self, text: str) -> Iterator[tuple[int, list[str]]]:
+        """The pieces of a text in order, a block at a time: ``(characters, pieces)``."""
+        for k, part in enumerate(self.special.split(text) if self.special else [text]):
+            if k % 2:
+                yield len(part), [part]
+            else:
+                yield from ((len(block), self.piece.findall(block)) for block in self.blocks(part))
+
     def batches(self, texts: Iterable[str]) -> Iterator[list[tuple[int, list]]]:
         """Lists of ``(position of the text, values of its next pieces)``, of about a block each."""
         waiting, size = [], 0
         for i, text in enumerate(texts):
-            for block in self.blocks(text):
-                waiting.append((i, self.piece.findall(block)))
-                size += len(block)
+            for length, pieces in self.cut(text):
+                waiting.append((i, pieces))
+                size += length
                 if size >= self.block:
                     yield self._values(waiting)
                     waiting, size = [], 0

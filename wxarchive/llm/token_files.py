@@ -56,10 +56,17 @@ class TokenFiles(NamedTuple):
 
 @lru_cache(maxsize=2)
 def byte_level_encoder(definition: str) -> PieceEncoder:
-    """Encoder to little-endian 32-bit ids for a byte-level tokenizer given as JSON."""
+    """Encoder to little-endian 32-bit ids for a byte-level tokenizer given as JSON.
+
+    Tokens added to the vocabulary, such as one for the end of a text, are found
+    first, wherever they occur. The longest counts where several begin at one place.
+    """
     tokenizer = Tokenizer.from_str(definition)
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(t.lstrip or t.rstrip or t.single_word for t in added):
+        raise ValueError("added tokens that take in white space or match whole words only are not supported")
     ids = lambda pieces: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    return PieceEncoder(PIECE, BOUNDARY, ids)
+    return PieceEncoder(PIECE, BOUNDARY, ids, special=sorted((t.content for t in added), key=len, reverse=True))
 
 
 def encoded(definition: str, texts: list[str], end_id: int) -> Iterator[bytes]:
