@@ -141,7 +141,7 @@ def test_sentencepiece_parity_and_decoding(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     reference = SentencePieceProcessor(model_file=path)
     encoded = pieces.encode_texts(docs, path).where("doc_id is not null").cache()
-    assert all(r.verified and r.ids == reference.encode(texts[r.doc_id] or "") for r in encoded.collect())
+    assert all(r.verified and r.restored and r.ids == reference.encode(texts[r.doc_id] or "") for r in encoded.collect())
     decoded = {r.doc_id: r.text for r in pieces.decode_ids(encoded, path).collect()}
     assert all(decoded[i] == (t or "").replace("▁", " ") for i, t in enumerate(texts))
 
@@ -262,3 +262,35 @@ def test_python_gets_long_texts_in_small_batches(spark):
     sizes = tasks.map_batches(rows, lambda batches: (pa.record_batch({"rows": [b.num_rows], "bytes": [b.nbytes]}) for b in batches), "rows long, bytes long")
     got = sizes.agg(F.sum("rows"), F.max("bytes")).first()
     assert got[0] == 4000 and got[1] < 5_000_000
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, scratch, monkeypatch):
+    """Made-up prose with odd rows, in a table whose further columns are named like results of the stages."""
+    rng = random.Random(12)
+    vocabulary = ["river", "stone", "window", "evening", "letter", "garden", "slowly", "bridge", "and", "the", "under", "music"]
+    prose = [" ".join(rng.choices(vocabulary, k=rng.randrange(40, 200))) for _ in range(300)]
+    clashing = ["score", "n_words", "kept", "size", "repeats", "target", "rejected_by", "good", "a.b", "_copy", "_row"]
+    rows = [(i, text, rng.choice(["a", "b", None]), *[f"{c} {i}" for c in clashing]) for i, text in enumerate([None, "", *prose])]
+    table = spark.createDataFrame(rows + rows[5:9], f"doc_id long, text string, source string, {', '.join(f'`{c}` string' for c in clashing)}")
+    table.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert docs.schema.names == table.schema.names
+        found = {tuple(r) for r in docs.collect()}
+        assert found <= set(rows) and len(found) >= 200, name
+    encoded = corpus_pipeline.run(spark, scratch)
+    assert encoded.count() >= 200 and encoded.where("not verified or not restored").count() == 0
+    spark.createDataFrame([], table.schema).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/none/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
+def test_near_duplicates_shuffle_texts_once(spark):
+    texts = spark.createDataFrame([(i, f"text {i % 3} of a few words") for i in range(20)], "doc_id long, text string")
+    frame = corpus_pipeline.drop_near_duplicates(spark, texts, "")
+    assert len(frame.collect()) == 3
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    final = plan[:plan.index("== Initial Plan ==")]
+    assert len(re.findall(r"[^d]Exchange hashpartitioning\(_row", final)) == 1

@@ -27,7 +27,7 @@ def _tokenizer(name: str) -> str:
 
 
 def encode_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
-    """SentencePiece ids of every document: ``doc_id, ids, n_tokens, verified``."""
+    """SentencePiece ids of every document: ``doc_id, ids, n_tokens, verified, restored``."""
     return pieces.encode_texts(spark.read.parquet(f"{root}/documents.parquet"), model or _tokenizer("piece_bpe_32k.model"))
 
 

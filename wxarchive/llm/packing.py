@@ -10,7 +10,7 @@ one is cut to fill the gap.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wxarchive.llm.tasks import map_batches
 from wxarchive.llm.token_files import encoded
@@ -33,16 +35,19 @@ class Limits(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """A stretch of an example's ids, with a byte per id that is 1 where it bears loss."""
+    """A stretch of an example's ids, with a flag per id that says whether it bears loss; all do where ``loss`` is None."""
 
     example: tuple
     start: int
     ids: np.ndarray
-    loss: np.ndarray
+    loss: np.ndarray | None = None
+
+    def needs(self) -> tuple[int, int, int]:
+        return len(self.ids), 1, len(self.ids) if self.loss is None else int(np.count_nonzero(self.loss))
 
     def cut(self, at: int) -> tuple[Piece, Piece]:
-        return (self._replace(ids=self.ids[:at], loss=self.loss[:at]),
-                self._replace(start=self.start + at, ids=self.ids[at:], loss=self.loss[at:]))
+        head, tail = (None, None) if self.loss is None else (self.loss[:at], self.loss[at:])
+        return Piece(self.example, self.start, self.ids[:at], head), Piece(self.example, self.start + at, self.ids[at:], tail)
 
 
 class Packer:
@@ -60,7 +65,7 @@ class Packer:
 
     def add(self, piece: Piece) -> None:
         """Let a piece wait that fits an empty sequence."""
-        self.needs[:, len(self.waiting)] = len(piece.ids), 1, piece.loss.sum()
+        self.needs[:, len(self.waiting)] = piece.needs()
         self.waiting.append(piece)
 
     def _take(self, i: int) -> Piece:
@@ -73,6 +78,8 @@ class Packer:
     def _fitting(self, piece: Piece, room: np.ndarray) -> int:
         """How many of a piece's first ids fit the room."""
         at = min(len(piece.ids), int(room[0]))
+        if piece.loss is None:
+            return min(at, int(room[2]))
         return at if room[2] >= at else int(np.searchsorted(np.cumsum(piece.loss[:at], dtype=np.int64), room[2], side="right"))
 
     def split(self, piece: Piece) -> Iterator[Piece]:
@@ -100,7 +107,7 @@ class Packer:
                 piece, rest = self._take(i).cut(at)
                 self.add(rest)
             placed.append(piece)
-            room -= len(piece.ids), 1, piece.loss.sum()
+            room -= piece.needs()
         return self._shortened(placed, int(self.limits.tokens - room[0]))
 
     def _shortened(self, placed: list[Piece], length: int) -> list[Piece]:
@@ -129,22 +136,10 @@ class Packer:
 COLUMNS = "start long, length long, ids binary, example_tokens long, sequence_id long, offset long"
 
 
-def _packed(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
-    """Pack batches of ``id, ids, loss`` and return batches of the id and :data:`COLUMNS`."""
-    kind = None
-
-    def examples() -> Iterator[Piece]:
-        nonlocal kind
-        for batch in batches:
-            kind = batch.schema.field(0).type
-            for name, ids, loss in zip(*(c.to_pylist() for c in batch.columns)):
-                if ids:
-                    tokens = len(ids) // 4
-                    mask = np.ones(tokens, bool) if loss is None else np.frombuffer(loss, np.uint8) != 0
-                    yield Piece((name, tokens), 0, np.frombuffer(ids, "<u4"), mask)
-
+def _packed(examples: Iterator[Piece], kind: pa.DataType, limits: Limits) -> Iterator[pa.RecordBatch]:
+    """Pack examples named ``(id, tokens)`` and return batches of the id and :data:`COLUMNS`."""
     sequence_id, rows, size = TaskContext.get().partitionId() << 40, [], 0
-    for sequence in Packer(limits).sequences(examples()):
+    for sequence in Packer(limits).sequences(examples):
         offset = 0
         for piece in sequence:
             name, tokens = piece.example
@@ -179,8 +174,21 @@ def pack_examples(examples: DataFrame, example_id: str = "doc_id", ids: str = "i
     hundred pieces at a time.
     """
     rows = examples.select(F.col(example_id).alias("id"), F.col(ids), (F.col(loss) if loss else F.lit(None).cast("binary")).alias("_loss"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return map_batches(rows, lambda batches: _packed(batches, limits), f"id {kind}, {COLUMNS}").withColumnRenamed("id", example_id)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        for batch in batches:
+            for name, ids, loss in zip(*(c.to_pylist() for c in batch.columns)):
+                if ids:
+                    yield Piece((name, len(ids) // 4), 0, np.frombuffer(ids, "<u4"), None if loss is None else np.frombuffer(loss, np.uint8))
+
+    return _pack(rows, read, limits).withColumnRenamed("id", example_id)
+
+
+def _pack(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]], limits: Limits) -> DataFrame:
+    """Pack what ``read`` makes of the batches of ``rows``, whose first column is ``id``."""
+    schema = StructType([rows.schema["id"], *StructType.fromDDL(COLUMNS)])
+    kind = to_arrow_schema(schema).field(0).type
+    return map_batches(rows, lambda batches: _packed(read(batches), kind, limits), schema)
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text", limits: Limits = Limits()) -> DataFrame:
@@ -191,10 +199,9 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_
     rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            ids = pa.array(list(encoded(shared.value, batch.column(1).to_pylist(), end_id)), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.nulls(len(ids), pa.binary())], ["id", "ids", "loss"])
+            for name, ids in zip(batch.column(0).to_pylist(), encoded(shared.value, batch.column(1).to_pylist(), end_id)):
+                yield Piece((name, len(ids) // 4), 0, np.frombuffer(ids, "<u4"))
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return map_batches(rows, lambda batches: _packed(encode(batches), limits), f"id {kind}, {COLUMNS}").withColumnRenamed("id", doc_id)
+    return _pack(rows, encode, limits).withColumnRenamed("id", doc_id)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 
 class PieceEncoder:
@@ -15,6 +15,7 @@ class PieceEncoder:
     to one value each; the values of a text's pieces, in order, describe the
     whole text. Words repeat, so most pieces are looked up. Strings in ``special``
     are pieces wherever they occur, and the text on either side is cut by itself.
+    ``combine`` turns the values of pieces that follow each other into one.
 
     Two generations of at most ``remembered`` pieces each are held. When the
     younger is full it becomes the older one, and pieces still in use move on.
@@ -24,11 +25,11 @@ class PieceEncoder:
 
     def __init__(
         self, piece: str, boundary: str, encode: Callable[[list[str]], Iterable], remembered: int = 500_000, block: int = 1_000_000,
-        special: Iterable[str] = (),
+        special: Sequence[str] = (), combine: Callable[[Iterable], object] = list,
     ):
         self.piece, self.boundary = re.compile(piece), re.compile(boundary)
         self.special = re.compile(f"({'|'.join(map(re.escape, special))})") if special else None
-        self.encode, self.remembered, self.block = encode, remembered, block
+        self.encode, self.remembered, self.block, self.combine = encode, remembered, block, combine
         self.young, self.old = {}, {}
 
     def blocks(self, text: str) -> Iterator[str]:
@@ -47,8 +48,8 @@ class PieceEncoder:
             else:
                 yield from ((len(block), self.piece.findall(block)) for block in self.blocks(part))
 
-    def batches(self, texts: Iterable[str]) -> Iterator[list[tuple[int, list]]]:
-        """Lists of ``(position of the text, values of its next pieces)``, of about a block each."""
+    def batches(self, texts: Iterable[str]) -> Iterator[list[tuple[int, object]]]:
+        """Lists of ``(position of the text, combined values of its next pieces)``, of about a block each."""
         waiting, size = [], 0
         for i, text in enumerate(texts):
             for length, pieces in self.cut(text):
@@ -60,7 +61,7 @@ class PieceEncoder:
         if waiting:
             yield self._values(waiting)
 
-    def _values(self, cut: list[tuple[int, list[str]]]) -> list[tuple[int, list]]:
+    def _values(self, cut: list[tuple[int, list[str]]]) -> list[tuple[int, object]]:
         if len(self.young) > self.remembered:
             self.young, self.old = {}, self.young
         missing = set().union(*(pieces for _, pieces in cut)).difference(self.young)
@@ -68,4 +69,4 @@ class PieceEncoder:
         self.young.update(known)
         new = list(missing.difference(known))
         self.young.update(zip(new, self.encode(new)))
-        return [(i, list(map(self.young.__getitem__, pieces))) for i, pieces in cut]
+        return [(i, self.combine(map(self.young.__getitem__, pieces))) for i, pieces in cut]

@@ -13,6 +13,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -122,25 +123,45 @@ class Codec:
 
     Where no piece has the metaspace marker after another character, no token
     crosses the start of a word. Each distinct word is then encoded and checked
-    once, in batches that the tokenizers library spreads over its threads, and
-    looked up after that.
+    once and looked up after that. New words are strung together for it, as a text
+    costs both libraries less than its words by themselves.
     """
 
     def __init__(self, content: bytes):
-        from sentencepiece import SentencePieceProcessor
+        from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
         self.model = read_model(content)
         self.tokenizer = build(self.model)
         self.normalizer = self.tokenizer.normalizer
         self.tokenizer.normalizer = None  # texts are normalised whole, before they are cut into words
         self.reference = SentencePieceProcessor(model_proto=content)
+        self.reference_normalizer = SentencePieceNormalizer(model_proto=content)
         crossing = any(MARK in piece.lstrip(MARK) for piece, _, kind in self.model.pieces if kind == NORMAL)
+        self.strung = self.model.add_dummy_prefix and not crossing
+        self.opening = np.array([piece.startswith(MARK) for piece, _, _ in self.model.pieces])
+        self.written = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() for p, _, kind in self.model.pieces]
         self.words = PieceEncoder(
             r"(?s:.+)" if crossing else f"{MARK}*[^{MARK}]+|{MARK}+",
-            r"(?!)" if crossing else f"(?<=[^{MARK}])(?={MARK})", self._encode, remembered=30_000, block=200_000)
+            r"(?!)" if crossing else f"(?<=[^{MARK}])(?={MARK})", self._encode, remembered=150_000, block=200_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of normalised words, as signed 32-bit integers."""
+        strung = [w for w in words if w.rfind(MARK) == 0] if self.strung else []
+        found: dict[str, bytes] = {}
+        groups = list(batched(strung, 50))
+        texts = ["".join(group) for group in groups]
+        plain = [t[1:].replace(MARK, " ") for t in texts]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        for group, own, expected, decoded, p in zip(groups, ids, self.reference.encode(plain, num_threads=1), self.decode(ids), plain):
+            starts = np.flatnonzero(self.opening[own])
+            if len(starts) == len(group) and own == expected and decoded == p:
+                data, ends = array("i", own).tobytes(), [*(4 * starts).tolist(), 4 * len(own)]
+                found.update(zip(group, (data[a:b] for a, b in zip(ends, ends[1:]))))
+        others = [w for w in words if w not in found]
+        found.update(zip(others, self._encode_singly(others)))
+        return [found[w] for w in words]
+
+    def _encode_singly(self, words: list[str]) -> list[bytes]:
         plain = [w[self.model.add_dummy_prefix and w.startswith(MARK):].replace(MARK, " ") for w in words]
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         expected = self.reference.encode(plain, num_threads=1)
@@ -150,15 +171,18 @@ class Codec:
             for i, e, d, p in zip(ids, expected, self.decode(ids), plain)
         ]
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
-        """Ids of each text, and whether every word of it passed the checks."""
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, bool, bool]]:
+        """Ids of each text, whether its normalised form and every word of it passed the checks, and whether the ids spell that form."""
         found: list[list[bytes]] = [[] for _ in texts]
-        verified = [True] * len(texts)
-        for batch in self.words.batches(map(self.normalizer.normalize_str, texts)):
+        normalized = list(map(self.normalizer.normalize_str, texts))
+        verified = [n == self.reference_normalizer.normalize(t) for n, t in zip(normalized, texts)]
+        for batch in self.words.batches(normalized):
             for i, values in batch:
                 found[i].append(b"".join(values))
                 verified[i] &= Unverified not in map(type, values)
-        return zip((np.frombuffer(b"".join(parts), "i4") for parts in found), verified)
+        for parts, passed, text in zip(found, verified, normalized):
+            ids = np.frombuffer(b"".join(parts), "i4")
+            yield ids, passed, b"".join(map(self.written.__getitem__, ids.tolist())) == text.replace(MARK, " ").encode()
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The texts of id lists."""
@@ -175,9 +199,10 @@ def _codec(content: bytes, threads: int) -> Codec:
 def encode_texts(docs: DataFrame, model: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",), threads: int = 2) -> DataFrame:
     """Columns ``keep`` and the SentencePiece ids of every whole text.
 
-    Returns ``keep``, ``ids`` (array of int), ``n_tokens`` (long) and
-    ``verified``: every word got the ids that the SentencePiece library gives it,
-    and decoding them gives the normalised word back. ``model`` is the path of
+    Returns ``keep``, ``ids`` (array of int), ``n_tokens`` (long), ``restored``
+    (decoding the ids gives the normalised text back) and ``verified``: the text was normalised as the SentencePiece library does it, every
+    word got the ids which that library gives it, and decoding them gives the
+    normalised word back. ``model`` is the path of
     the model file on the driver; the file is small and travels with the job.
     NULL texts count as empty, with no ids.
     """
@@ -189,14 +214,15 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", keep: tuple[st
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                ids, verified = zip(*codec.encode(batch.column(0).to_pylist()))
+                ids, verified, restored = zip(*codec.encode(batch.column(0).to_pylist()))
                 sizes = np.array([len(x) for x in ids], np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[1:], lists, pa.array(sizes), pa.array(verified)], [*keep, "ids", "n_tokens", "verified"])
+                    [*batch.columns[1:], lists, pa.array(sizes), pa.array(verified), pa.array(restored)],
+                    [*keep, "ids", "n_tokens", "verified", "restored"])
 
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[1:])
-    return map_batches(rows, encode, kept + "ids array<int>, n_tokens long, verified boolean")
+    return map_batches(rows, encode, kept + "ids array<int>, n_tokens long, verified boolean, restored boolean")
 
 
 def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -192,17 +192,16 @@ def one_of_each_group(docs: DataFrame, distance: int = 4) -> DataFrame:
     """One row of ``docs`` (with ``doc_id`` and ``text``) of each group of near-duplicates.
 
     It is the one with the smallest id; rows without an id come last. Rows are told
-    apart by a hash of all their columns, so ids may be missing or repeated.
+    apart by a hash of all their columns, so ids may be missing or repeated. NULL and
+    empty texts are near-duplicates of each other. What stays is decided on hashes;
+    whole rows then meet the hashes in a single shuffle, at any size of the table.
     """
     values = [part for c in docs.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
     row = F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2)])
     own = saved(fingerprints(docs, row=row), "simhash-documents")
     rank = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
-    judged = own.join(_smallest(own, rank, distance), F.col("fingerprint") == F.col("_print")).select(
-        F.col("row").alias("_row"), (F.col("row") == F.col("smallest.row")).alias("stays"))
-    special = saved(
-        judged.groupBy("_row").agg(F.first("stays").alias("stays"), F.count(F.lit(1)).alias("copies")).where("not stays or copies > 1"),
-        "simhash-dropped")
-    marked = docs.withColumn("_row", row)
-    repeated = marked.join(special.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
-    return marked.join(special, "_row", "left_anti").unionByName(repeated).select(docs.columns)
+    staying = saved(
+        own.join(_smallest(own, rank, distance), F.col("fingerprint") == F.col("_print")).where(F.col("row") == F.col("smallest.row"))
+        .groupBy(F.col("row").alias("_kept")).agg((F.count(F.lit(1)) > 1).alias("_repeated")), "simhash-staying")
+    met = docs.withColumn("_row", row).join(staying.hint("shuffle_hash"), F.col("_row") == F.col("_kept"))
+    return met.where("not _repeated").unionByName(met.where("_repeated").dropDuplicates(["_row"])).select([F.col(f"`{c}`") for c in docs.columns])

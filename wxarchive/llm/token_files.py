@@ -66,7 +66,7 @@ def byte_level_encoder(definition: str) -> PieceEncoder:
     if any(t.lstrip or t.rstrip or t.single_word for t in added):
         raise ValueError("added tokens that take in white space or match whole words only are not supported")
     ids = lambda pieces: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    return PieceEncoder(PIECE, BOUNDARY, ids, special=sorted((t.content for t in added), key=len, reverse=True))
+    return PieceEncoder(PIECE, BOUNDARY, ids, special=sorted((t.content for t in added), key=len, reverse=True), combine=b"".join)
 
 
 def encoded(definition: str, texts: list[str], end_id: int) -> Iterator[bytes]:
@@ -77,7 +77,7 @@ def encoded(definition: str, texts: list[str], end_id: int) -> Iterator[bytes]:
             while at < i:
                 yield b"".join(parts) + end
                 parts, at = [], at + 1
-            parts += values
+            parts.append(values)
     if texts:
         yield b"".join(parts) + end
 
