@@ -8,6 +8,7 @@ encoded.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,31 +17,66 @@ from wxarchive.llm import jobs, mixing, pieces, quality_model, quality_rules, si
 from wxarchive.plans.workspace import saved
 
 
+#: Columns that the stages work with.
+USED = ("doc_id", "text", "source")
+
+
+def _on_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` in what ``operator`` makes of them, whatever names it gives its own columns."""
+    aside = {c: c if c in USED else f"_column_{i}" for i, c in enumerate(docs.columns)}
+    return operator(docs.toDF(*aside.values())).select([F.col(f"`{held}`").alias(c) for c, held in aside.items()])
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    """Documents that pass the quality rules.
+
+    NULL and empty texts don't. Repeated rows are judged alike, and columns other
+    than ``text`` pass through under any name.
+    """
+    return _on_own_columns(docs, lambda own: quality_rules.judge(own).where("kept"))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier finds good."""
-    model = quality_model.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~jobs.held_out())
-    scored = quality_model.score_documents(docs, model, keep=tuple(docs.columns) + ("text",) * ("text" not in docs.columns))
-    return scored.where(F.col("score") >= jobs.GOOD).select(docs.columns)
+    """Documents that the quality classifier finds good.
+
+    It learns from the labels of documents that are still there. NULL texts count as
+    empty, repeated rows are scored alike, and other columns pass through under any name.
+    """
+    def good(own: DataFrame) -> DataFrame:
+        model = quality_model.train(own, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~jobs.held_out())
+        return quality_model.score_documents(own, model, keep=tuple(own.columns)).where(F.col("score") >= jobs.GOOD)
+
+    return _on_own_columns(docs, good)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return simhash.one_of_each_group(docs)
+    """One document of each group of near-duplicates, that with the smallest id.
+
+    Documents without an id come last in their group. NULL, empty and blank texts
+    form one group with others of the same fingerprint, repeated rows leave one, and
+    rows that differ in any column are told apart.
+    """
+    return _on_own_columns(docs, simhash.one_of_each_group)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources repeats them."""
-    mixed = mixing.mix_sources(docs).where("repeats > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)
+    """Documents as often as the mix of sources repeats them.
+
+    NULL is a source of its own. NULL and empty texts have no words to fill a target
+    with, and repeated rows stay or go together. Other columns pass through under any name.
+    """
+    def repeated(own: DataFrame) -> DataFrame:
+        mixed = mixing.mix_sources(own).where("repeats > 0")
+        return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
+
+    return _on_own_columns(docs, repeated)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids of every document of the mix."""
+    """SentencePiece ids of every document of the mix, with its ``doc_id``.
+
+    NULL and empty texts have no ids, repeated rows one row each; other columns are left out.
+    """
     return pieces.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
