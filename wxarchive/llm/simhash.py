@@ -204,4 +204,6 @@ def one_of_each_group(docs: DataFrame, distance: int = 4) -> DataFrame:
         own.join(_smallest(own, rank, distance), F.col("fingerprint") == F.col("_print")).where(F.col("row") == F.col("smallest.row"))
         .groupBy(F.col("row").alias("_kept")).agg((F.count(F.lit(1)) > 1).alias("_repeated")), "simhash-staying")
     met = docs.withColumn("_row", row).join(staying.hint("shuffle_hash"), F.col("_row") == F.col("_kept"))
-    return met.where("not _repeated").unionByName(met.where("_repeated").dropDuplicates(["_row"])).select([F.col(f"`{c}`") for c in docs.columns])
+    left = met if staying.where("_repeated").isEmpty() else met.where("not _repeated").unionByName(
+        met.where("_repeated").dropDuplicates(["_row"]))
+    return left.select([F.col(f"`{c}`") for c in docs.columns])
