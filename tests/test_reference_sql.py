@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from frames import compare, duckdb_rows, spark_rows
-from wxarchive.plans import catalog_jobs, climate_jobs, geo_jobs, observation_jobs, report
+from wxarchive.plans import catalog_jobs, climate_jobs, geo_jobs, observation_jobs, report, trend_jobs
 
 
 def _jobs():
     pairs = []
-    for module in (catalog_jobs, climate_jobs, geo_jobs, observation_jobs, report):
+    for module in (catalog_jobs, climate_jobs, geo_jobs, observation_jobs, report, trend_jobs):
         for attr in sorted(dir(module)):
             job = getattr(module, attr[:-4].lower(), None)
             if attr.endswith("_SQL") and callable(job) and job.__module__ == module.__name__:

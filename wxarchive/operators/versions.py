@@ -17,6 +17,7 @@ the table reaches its reducer as one row per task.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,3 +79,21 @@ def station_day_values(current: DataFrame, elements: Iterable[str]) -> DataFrame
         .groupBy("id", "date")
         .agg(*[F.max(F.when(F.col("element") == e, F.col("value"))).alias(e.lower()) for e in elements])
     )
+
+
+def release_changes(observations: DataFrame, old_time: datetime, new_time: datetime) -> DataFrame:
+    """What a user of the archive sees changed between two instants.
+
+    The archive's state at an instant is the latest version of each key among the
+    rows loaded by then. Returns ``id, date, element, change, old_value, new_value,
+    old_quality_flag, new_quality_flag`` for each key that is new (``added``) or whose
+    value or quality flag differ (``revised``). Both states come from one grouping.
+    """
+    state = lambda time, name: F.max(F.when(F.col("loaded_at") <= F.lit(time), F.struct(*VERSION_ORDER))).alias(name)
+    both = observations.where(F.col("date").isNotNull() & (F.col("loaded_at") <= F.lit(max(old_time, new_time)))).groupBy(*KEY).agg(
+        state(old_time, "old"), state(new_time, "new"))
+    same = F.col("old.value").eqNullSafe(F.col("new.value")) & F.col("old.quality_flag").eqNullSafe(F.col("new.quality_flag"))
+    return both.where(F.col("new").isNotNull() & (F.col("old").isNull() | ~same)).select(
+        *KEY, F.when(F.col("old").isNull(), "added").otherwise("revised").alias("change"),
+        F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"),
+        F.col("old.quality_flag").alias("old_quality_flag"), F.col("new.quality_flag").alias("new_quality_flag"))
