@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxarchive.operators import sketches, trends
+from wxarchive.operators import extremes, sketches, trends
 from wxarchive.operators.versions import release_changes
 from wxarchive.plans.sql import CURRENT_VALUES_SQL, LATEST_VERSIONS_SQL
 from wxarchive.plans.workspace import fresh_path, saved
@@ -113,3 +113,35 @@ def archive_sketches(spark: SparkSession, root: str) -> DataFrame:
     table = fresh_path(spark, "tables", "station-sketches")
     sketches.add_to_sketches(read_table(spark, root, "observations"), table)
     return sketches.trailing_counts(sketches.daily_sketches(spark, table))
+
+
+def extreme_rain_return_levels(spark: SparkSession, root: str, min_days: int = 1, min_years: int = 10) -> DataFrame:
+    """Daily rain to be expected once in 10, 50 and 100 years at each station."""
+    return extremes.rain_return_levels(read_table(spark, root, "observations"), min_days, min_years)
+
+
+def annual_climate_indices(spark: SparkSession, root: str) -> DataFrame:
+    """Standard yearly climate extremes indices of every station."""
+    return extremes.annual_indices(read_table(spark, root, "observations"))
+
+
+ANNUAL_CLIMATE_INDICES_SQL = f"""
+WITH v AS (SELECT *, CAST(year(date) AS INTEGER) AS year FROM {CUR} WHERE element IN ('TMAX', 'TMIN', 'PRCP')),
+p AS (
+  SELECT *, sum(value) OVER (PARTITION BY id, year ORDER BY date RANGE BETWEEN INTERVAL 4 DAY PRECEDING AND CURRENT ROW) AS five
+  FROM v WHERE element = 'PRCP'),
+w AS (
+  SELECT id, year, date_diff('day', DATE '1970-01-01', date) - row_number() OVER (PARTITION BY id, year ORDER BY date) AS spell
+  FROM p WHERE value >= 10),
+l AS (SELECT id, year, max(n) AS longest FROM (SELECT id, year, spell, count(*) AS n FROM w GROUP BY ALL) GROUP BY id, year),
+r AS (
+  SELECT id, year, count_if(value >= 200) AS heavy, avg(value) FILTER (WHERE value >= 10) AS intensity, max(five) AS five
+  FROM p GROUP BY id, year),
+a AS (SELECT id, year, count_if(value < 0) AS icing, count_if(value > 250) AS summer FROM v WHERE element = 'TMAX' GROUP BY id, year),
+i AS (SELECT id, year, count_if(value < 0) AS frost, count_if(value > 200) AS tropical FROM v WHERE element = 'TMIN' GROUP BY id, year)
+SELECT id, year, CAST(frost AS BIGINT) AS frost_days, CAST(icing AS BIGINT) AS icing_days, CAST(summer AS BIGINT) AS summer_days,
+       CAST(tropical AS BIGINT) AS tropical_nights, CAST(heavy AS BIGINT) AS heavy_rain_days, intensity AS wet_day_intensity,
+       CASE WHEN heavy IS NOT NULL THEN coalesce(longest, 0) END AS longest_wet_spell, CAST(five AS BIGINT) AS max_5day_prcp
+FROM (SELECT DISTINCT id, year FROM v) LEFT JOIN r USING (id, year) LEFT JOIN a USING (id, year) LEFT JOIN i USING (id, year)
+LEFT JOIN l USING (id, year)
+"""
