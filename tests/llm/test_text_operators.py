@@ -294,3 +294,49 @@ def test_near_duplicates_shuffle_texts_once(spark):
     plan = frame._jdf.queryExecution().executedPlan().toString()
     final = plan[:plan.index("== Initial Plan ==")]
     assert len(re.findall(r"[^d]Exchange hashpartitioning\(_row", final)) == 1
+
+
+def test_rules_that_reject_most_per_cost_come_first(docs):
+    """Costs made up for the test, rejections counted; reading the sample costs 1 by itself."""
+    measured = quality_rules.measures(docs)
+    rules = [quality_rules.Rule("dear", F.col("n_words") < 5), quality_rules.Rule("useless", F.lit(False)), quality_rules.Rule("cheap", F.col("n_words") < 3)]
+    costs = iter([9.0, 1.0, 11.0, 1.5, 1.5])
+    ordered = quality_rules.order_rules(measured, rules, lambda sample, rejects: (next(costs), sample.where(rejects).count()))
+    assert [r.name for r in ordered] == ["cheap", "dear", "useless"]
+    first = quality_rules.cascade(measured, ordered).groupBy("rejected_by").count().collect()
+    counts = dict(map(tuple, first))
+    assert counts["cheap"] == measured.where("n_words < 3").count() and counts["dear"] == measured.where("n_words between 3 and 4").count()
+
+
+def test_conversation_digests_match_plain_python(spark):
+    """A made-up conversation full of control strings, one with odd roles and texts, and an empty table."""
+    tricky = "\\### Assistant: </turn> ok <|end|> <\\|next|>"
+    rows = [(-7, 0, "user", tricky), (-7, 1, "assistant", tricky), (-7, 2, "assistant", None), (8, None, "assistant", "é😀"), (8, 3, None, ""), (8, 3, None, "")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    digest = lambda text: __import__("hashlib").sha256(text.encode()).hexdigest()
+    found = {r.conv_id: r for r in chat.conversation_digests(chat.format_conversations(turns)).collect()}
+    for key in (-7, 8):
+        own = [(role or "", text or "") for c, _, role, text in rows if c == key]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert tuple(found[key])[1:5] == (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)), len(learned), digest(learned))
+    assert chat.conversation_digests(chat.format_conversations(turns.limit(0))).count() == 0
+
+
+def test_only_visited_blocks_are_sent(spark):
+    """Made-up clusters far apart: most queries are settled within their own."""
+    rng = np.random.default_rng(5)
+    centres = rng.integers(-900, 900, (8, 6))
+    vectors = [(i, (centres[i % 8] + rng.integers(-3, 4, 6)).tolist()) for i in range(400)]
+    frame = spark.createDataFrame(vectors, "vec_id long, vector array<long>")
+    sent, visited = [], nearest.visited
+
+    def counting(blocks, visits):
+        sent.append((visited(blocks, visits).count(), blocks.count()))
+        return visited(blocks, visits)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(nearest, "visited", counting)
+        found = nearest.top_inner_products(frame, F.col("vec_id") == 0).collect()
+    scores = sorted((-sum(a * b for a, b in zip(vectors[0][1], v)), i) for i, v in vectors[1:])[:5]
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(i, -s) for s, i in scores]
+    assert all(some < all_ / 2 for some, all_ in sent)

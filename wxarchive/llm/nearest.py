@@ -89,6 +89,12 @@ def _best(queries: pa.Table, vectors: pa.Table, k: int, space: Space) -> pa.Tabl
     return pa.table([pa.array(np.concatenate(c) if c else np.zeros(0, np.int64)) for c in found], ["query_id", "vec_id", "score"])
 
 
+def visited(blocks: DataFrame, visits: DataFrame) -> DataFrame:
+    """The vectors of ``blocks`` once for each slice of the queries that visits their block, and none of the others."""
+    wanted = visits.groupBy(*(F.col(c).alias(f"_{c}") for c in ("annulus", "part", "slice"))).agg(F.first("slice").alias("slice"))
+    return blocks.join(wanted, (F.col("annulus") == F.col("_annulus")) & (F.col("part") == F.col("_part"))).select(*blocks.columns, "slice")
+
+
 def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, pivots: int = 8) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query: ``query_id, rank, vec_id, score``.
 
@@ -158,13 +164,12 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, pivots:
         return route
 
     sizes = F.create_map(*[F.lit(int(v)) for pair in zip(key, parts) for v in pair])
-    blocks = index.select("vec_id", "vector", "annulus", F.pmod(F.xxhash64("vec_id", "radius"), F.get(F.array(sizes), F.lit(0))[F.col("annulus")]).alias("part"),
-                          F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    blocks = index.select("vec_id", "vector", "annulus", F.pmod(F.xxhash64("vec_id", "radius"), F.get(F.array(sizes), F.lit(0))[F.col("annulus")]).alias("part"))
 
     def search(asked: DataFrame, first: bool) -> DataFrame:
-        routed = map_batches(asked, visit(first), "query_id long, vector array<long>, annulus long, part long").withColumn(
-            "slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int"))
-        met = routed.groupBy("annulus", "part", "slice").cogroup(blocks.groupBy("annulus", "part", "slice"))
+        routed = saved(map_batches(asked, visit(first), "query_id long, vector array<long>, annulus long, part long").withColumn(
+            "slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int")), "vector-visits")
+        met = routed.groupBy("annulus", "part", "slice").cogroup(visited(blocks, routed).groupBy("annulus", "part", "slice"))
         return met.applyInArrow(
             lambda q, v: _best(q, v, k, space) if len(q) and len(v) else pa.table([pa.array([], pa.int64())] * 3, ["query_id", "vec_id", "score"]),
             "query_id long, vec_id long, score long")

@@ -142,7 +142,7 @@ class Codec:
         self.written = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() for p, _, kind in self.model.pieces]
         self.words = PieceEncoder(
             r"(?s:.+)" if crossing else f"{MARK}*[^{MARK}]+|{MARK}+",
-            r"(?!)" if crossing else f"(?<=[^{MARK}])(?={MARK})", self._encode, remembered=300_000, block=200_000)
+            r"(?!)" if crossing else f"(?<=[^{MARK}])(?={MARK})", self._encode, remembered=250_000, block=200_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of normalised words, as signed 32-bit integers."""

@@ -6,7 +6,7 @@ Everything here is a Spark expression; nothing leaves the JVM.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -91,24 +91,25 @@ def standard_rules() -> list[Rule]:
     ]
 
 
-def order_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-    """``rules`` sorted by rejections per unit of cost, the best first.
+def timed_rejections(sample: DataFrame, rejects: Column) -> tuple[float, int]:
+    """Seconds it takes to apply a rule to the sample, and how many documents it rejects."""
+    began = time.monotonic()
+    rejected = sample.agg(F.count_if(rejects & F.col("text").isNotNull())).first()[0]
+    return time.monotonic() - began, rejected
 
-    ``sample`` holds measured documents: a rule's cost is the time it takes over
-    them beyond that of reading them. The order decides how soon the cascade can
-    stop, never what it rejects.
-    """
 
-    def timed(rejects: Column) -> tuple[float, int]:
-        began = time.monotonic()
-        rejected = sample.agg(F.count_if(rejects & F.col("text").isNotNull())).first()[0]
-        return time.monotonic() - began, rejected
+def order_rules(sample: DataFrame, rules: Sequence[Rule], measure: Callable[[DataFrame, Column], tuple[float, int]] = timed_rejections) -> list[Rule]:
+    """``rules`` sorted by rejections per unit of cost, the best first.
 
-    timed(F.lit(False))
-    reading = timed(F.lit(False))[0]
+    ``sample`` holds measured documents, and ``measure`` gives a rule's cost over
+    them and what it rejects. The cost of reading them is taken off. The order
+    decides how soon the cascade can stop, never what it rejects.
+    """
+    measure(sample, F.lit(False))
+    reading = measure(sample, F.lit(False))[0]
     value = {}
     for rule in rules:
-        cost, rejected = timed(rule.rejects)
+        cost, rejected = measure(sample, rule.rejects)
         value[rule.name] = rejected / max(cost - reading, 1e-3)
     return sorted(rules, key=lambda rule: -value[rule.name])
 
