@@ -76,7 +76,7 @@ def _best(queries: pa.Table, vectors: pa.Table, k: int, space: Space) -> pa.Tabl
         take = min(len(ids), k + int(own.sum(1).max()))
         if space.length ** 2 * len(ids) < 2**62:  # one number per pair that orders by score, then by id
             ranked = scores * len(ids) - np.arange(len(ids))
-            ranked[own] = np.iinfo(np.int64).min
+            ranked[own] = -np.iinfo(np.int64).max  # the least number that can be negated
             top = np.argpartition(-ranked, take - 1, axis=1)[:, :take]
             top = np.take_along_axis(top, np.argsort(-np.take_along_axis(ranked, top, 1), axis=1), 1)
         else:
