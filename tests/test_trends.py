@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wxarchive.operators import extremes, sketches, trends
+from wxarchive.operators import copies, extremes, sketches, trends
 from wxarchive.operators.versions import release_changes
 from wxarchive.plans import trend_jobs
 from wxarchive.streaming import jobs
@@ -158,3 +158,24 @@ def test_stations_with_few_or_equal_maxima(spark):
     assert [found[i].years for i in "ABCDEF"] == [12, 12, 12, 9, 10, 10] and all(found[i].level_10 is None for i in "ABCD")
     assert 12 < found["E"].level_10 < found["E"].level_50 < found["E"].level_100
     assert [2 * found["E"][c] for c in extremes.CHANCES] == pytest.approx([found["F"][c] for c in extremes.CHANCES])
+
+
+def test_copied_records_match_comparing_all_pairs(spark):
+    """Made-up records: B copies part of A with an error, C all of A a degree off, D reports the same days by itself."""
+    rng = random.Random(7)
+    days = [dt.date(2000, 1, 1) + dt.timedelta(days=d) for d in range(0, 900, 3)]
+    own = {name: {day: rng.randrange(400) for day in days} for name in "AD"}
+    own["B"] = {day: own["A"][day] + (i == 9) for i, day in enumerate(days[100:140])} | {day + dt.timedelta(days=1): 5 for day in days[200:]}
+    own["C"] = {day: value + 10 for day, value in own["A"].items()}
+    own["E"] = dict(list(own["A"].items())[:29])
+    rows = [(name, day, "TMAX", value) for name, values in own.items() for day, value in values.items()]
+    values = spark.createDataFrame(rows, "id string, date date, element string, value int")
+    expected = []
+    for a in own:
+        for b in own:
+            shared = own[a].keys() & own[b].keys()
+            equal = [day for day in shared if own[a][day] == own[b][day]]
+            if a < b and len(shared) >= 30 and len(equal) >= 0.9 * len(shared):
+                expected.append((a, b, len(shared), len(equal), min(equal), max(equal)))
+    assert sorted(map(tuple, copies.copied_records(values).collect())) == expected and len(expected) == 1
+    assert copies.copied_records(values.limit(0)).count() == 0
