@@ -49,7 +49,7 @@ def test_export_replaces_and_keeps_order(spark, scratch):
     out = f"{scratch}/export"
     sinks.write_csv(spark.range(10).toDF("n"), out, parts=2)
     df = spark.range(100).select((F.col("id") * 7 % 100).alias("n"))
-    assert sinks.write_checked_csv(df, out, parts=2, order_by=["n"]) == 100
+    assert sinks.write_export(df, out, parts=2, order_by=["n"])[1] == 100
     parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
     values = [int(line) for p in parts for line in open(f"{out}/{p}").read().split()]
     assert values == list(range(100))
@@ -74,3 +74,11 @@ def test_reconcile_export(spark, scratch):
     df.write.csv(f"{scratch}/out")
     r = files.reconcile_export(df, f"{scratch}/out").first()
     assert (r.table_rows, r.file_lines, r.equal) == (25, 25, True)
+
+
+def test_exports_are_computed_once(spark, data_dir):
+    """What a job returns is read from the written table, not from the observations again."""
+    from wxarchive.plans import observation_jobs
+
+    for job in (observation_jobs.country_temperature_extract, observation_jobs.rainfall_by_country_year):
+        assert all("observations" not in file for file in job(spark, f"{data_dir}/sf0.01").inputFiles())

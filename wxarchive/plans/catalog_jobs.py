@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.operators import catalog as cat
 from wxarchive.plans.workspace import job_path
-from wxarchive.sources.sinks import write_checked_csv
+from wxarchive.sources.sinks import write_export
 from wxarchive.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def station_catalog_table(spark: SparkSession, root: str) -> DataFrame:
 def station_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Build the catalog and write it as the headerless CSV catalog export in 4 parts."""
     catalog = station_catalog_table(spark, root)
-    write_checked_csv(catalog, job_path(spark, "exports", "catalog"), parts=4)
+    catalog, _ = write_export(catalog, job_path(spark, "exports", "catalog"), parts=4)
     return catalog
 
 
@@ -71,7 +71,7 @@ FROM inventory GROUP BY id
 def stations_per_country(spark: SparkSession, root: str) -> DataFrame:
     """Station count per listed country, exported as headerless CSV in 2 parts."""
     counts = cat.count_by_country(_t(spark, root, "stations"), _t(spark, root, "countries"))
-    write_checked_csv(counts, job_path(spark, "exports", "countries"), parts=2)
+    counts, _ = write_export(counts, job_path(spark, "exports", "countries"), parts=2)
     return counts
 
 
@@ -86,7 +86,7 @@ LEFT JOIN (SELECT substring(id, 1, 2) AS code, count(*) AS station_count FROM st
 def stations_per_state(spark: SparkSession, root: str) -> DataFrame:
     """Station count per listed state, exported as headerless CSV in 2 parts."""
     counts = cat.count_by_state(_t(spark, root, "stations"), _t(spark, root, "states"))
-    write_checked_csv(counts, job_path(spark, "exports", "states"), parts=2)
+    counts, _ = write_export(counts, job_path(spark, "exports", "states"), parts=2)
     return counts
 
 

@@ -11,7 +11,7 @@ from wxarchive.operators import geo
 from wxarchive.operators.versions import current_values
 from wxarchive.plans.sql import CURRENT_VALUES_SQL, haversine_sql
 from wxarchive.plans.workspace import ensure_checkpoint_dir, job_path
-from wxarchive.sources.sinks import write_checked_csv
+from wxarchive.sources.sinks import write_export
 from wxarchive.sources.tables import read_table
 
 PAIR_ORDER = ("distance", "id1", "id2")
@@ -25,7 +25,7 @@ def country_pair_distance_rows(spark: SparkSession, root: str, country: str = "T
 def country_pair_distances(spark: SparkSession, root: str) -> DataFrame:
     """All 'TK' station pairs, exported as headerless CSV in 2 parts ordered by distance, id1, id2."""
     pairs = country_pair_distance_rows(spark, root)
-    write_checked_csv(pairs, job_path(spark, "exports", "distances"), parts=2, order_by=list(PAIR_ORDER))
+    pairs, _ = write_export(pairs, job_path(spark, "exports", "distances"), parts=2, order_by=list(PAIR_ORDER))
     return pairs
 
 

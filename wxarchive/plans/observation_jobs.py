@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wxarchive.operators import audit, observations as obs_ops
 from wxarchive.plans.sql import RAINFALL_MEANS_SQL
 from wxarchive.plans.workspace import fresh_path, job_path
-from wxarchive.sources.sinks import write_checked_csv
+from wxarchive.sources.sinks import write_export
 from wxarchive.sources.tables import read_table
 
 
@@ -186,7 +186,7 @@ def country_temperature_extract_rows(
 def country_temperature_extract(spark: SparkSession, root: str) -> DataFrame:
     """The 'TK' temperature extract, written as one headerless CSV file and line-checked."""
     extract = country_temperature_extract_rows(spark, root)
-    write_checked_csv(extract, job_path(spark, "exports", "extract"), parts=1)
+    extract, _ = write_export(extract, job_path(spark, "exports", "extract"), parts=1)
     return extract
 
 
@@ -217,8 +217,8 @@ def rainfall_means(spark: SparkSession, root: str) -> DataFrame:
 def rainfall_by_country_year(spark: SparkSession, root: str) -> DataFrame:
     """Mean PRCP per country and year, exported as one CSV file in descending order of the mean."""
     means = rainfall_means(spark, root)
-    write_checked_csv(means, job_path(spark, "exports", "rainfall"), parts=1,
-                      order_by=obs_ops.rainfall_order())
+    means, _ = write_export(means, job_path(spark, "exports", "rainfall"), parts=1,
+                            order_by=obs_ops.rainfall_order())
     return means
 
 

@@ -19,7 +19,7 @@ from wxarchive.operators import catalog as cat
 from wxarchive.operators import geo
 from wxarchive.operators import observations as obs_ops
 from wxarchive.plans.workspace import job_path
-from wxarchive.sources.sinks import write_checked_csv
+from wxarchive.sources.sinks import write_export
 from wxarchive.sources.tables import read_table
 
 
@@ -36,9 +36,9 @@ def run_report(spark: SparkSession, root: str, out_root: str, country: str = "TK
          obs_ops.rainfall_order()),
     ]
     with ThreadPoolExecutor(max_workers=len(exports)) as pool:
-        futures = [(name, pool.submit(write_checked_csv, df, f"{out_root}/{name}", parts, order))
+        futures = [(name, pool.submit(write_export, df, f"{out_root}/{name}", parts, order))
                    for name, df, parts, order in exports]
-        written = [(name, future.result()) for name, future in futures]
+        written = [(name, future.result()[1]) for name, future in futures]
     return spark.createDataFrame(written, "export string, rows bigint")
 
 

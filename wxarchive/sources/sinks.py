@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from wxarchive.plans.workspace import saved
+
 
 def write_csv(
     df: DataFrame,
@@ -37,28 +39,22 @@ def count_lines(spark: SparkSession, path: str) -> int:
     return spark.read.text(path).count()
 
 
-def write_checked_csv(
+def write_export(
     df: DataFrame,
     path: str,
     parts: int | None = None,
     order_by: Sequence[Column | str] | None = None,
-) -> int:
+) -> tuple[DataFrame, int]:
     """Write an export and fail unless it holds one line per row of ``df``.
 
-    The rows are persisted (memory, spilling to disk) while they are counted
-    and written, so they are computed once; a lost executor only recomputes its
-    part. The lines are counted by reading the written files back. Returns the
-    number of data lines written.
+    The rows are computed once, into a Parquet table in the shared folder. The
+    export is written from that table, and the lines are counted by reading the
+    written files back. Returns the table and the number of lines, so that callers
+    go on with what was written.
     """
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = kept.count()
-        write_csv(kept, path, parts, order_by)
-    finally:
-        kept.unpersist()
-    lines = count_lines(df.sparkSession, path)
+    table = saved(df, "export")
+    write_csv(table, path, parts, order_by)
+    rows, lines = table.count(), count_lines(df.sparkSession, path)
     if rows != lines:
         raise RuntimeError(f"export {path} has {lines} lines for {rows} rows")
-    return lines
+    return table, lines
