@@ -44,6 +44,11 @@ def station_points(stations: DataFrame) -> DataFrame:
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
+def placed_stations(stations: DataFrame) -> DataFrame:
+    """:func:`station_points` that lie on the globe: latitude within 90 and longitude within 180 degrees."""
+    return station_points(stations).where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+
+
 def vectorized_metric(fn) -> Metric:
     """Turn a NumPy function ``fn(lat1, lon1, lat2, lon2) -> array`` into a column metric.
 
@@ -142,15 +147,17 @@ def _prefixed(df: DataFrame, suffix: str, keep: tuple[str, ...] = ("_cx", "_cy",
     return df.select(*[F.col(c).alias(c if c in keep else f"{c}{suffix}") for c in df.columns])
 
 
-def candidate_pairs(points: DataFrame, side: float, left: DataFrame | None = None) -> DataFrame:
+def candidate_pairs(points: DataFrame, side: float, left: DataFrame | None = None, on: tuple[str, ...] = ()) -> DataFrame:
     """Pairs (id1 from ``left`` or ``points``, id2 from ``points``) in neighbouring cubes.
 
     Returns ``id1, latitude1, longitude1, id2, latitude2, longitude2, distance``
-    for every pair closer than chord ``side`` and some farther ones.
+    for every pair closer than chord ``side`` and some farther ones. Both sides of a
+    pair have equal values in the columns ``on``, which are returned too.
     """
-    probe = _prefixed(_neighbour_cells(left if left is not None else points, side), "1")
-    build = _prefixed(_cells(points, side), "2")
-    joined = probe.join(build, ["_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
+    keys = ("_cx", "_cy", "_cz", *on)
+    probe = _prefixed(_neighbour_cells(left if left is not None else points, side), "1", keys)
+    build = _prefixed(_cells(points, side), "2", keys)
+    joined = probe.join(build, list(keys)).drop("_cx", "_cy", "_cz")
     return joined.withColumn(
         "distance", haversine_km("latitude1", "longitude1", "latitude2", "longitude2")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import to_double
-from wxarchive.operators.geo import station_points
+from wxarchive.operators.geo import placed_stations
 from wxarchive.operators.versions import current_values
 
 #: Side of a grid cell in degrees; cells begin at multiples of it.
@@ -26,10 +26,6 @@ def monthly_sums(observations: DataFrame, elements: list[str]) -> DataFrame:
         F.sum("value").alias("total"), F.count(F.lit(1)).alias("days"))
 
 
-def _placed(stations: DataFrame) -> DataFrame:
-    return station_points(stations).where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-
-
 def gridded_anomalies(
     observations: DataFrame, stations: DataFrame, min_years: int = 2, first_year: int = 1991, last_year: int = 2020
 ) -> DataFrame:
@@ -46,7 +42,7 @@ def gridded_anomalies(
         (F.sum("total").cast("double") / F.sum("days")).alias("normal"), F.count(F.lit(1)).alias("_years")).where(F.col("_years") >= min_years)
     south = F.least(F.floor(F.col("latitude") / CELL) * CELL, F.lit(90 - CELL)).cast("int")
     west = F.when(F.col("longitude") == 180, -180).otherwise(F.floor(F.col("longitude") / CELL) * CELL).cast("int")
-    cells = _placed(stations).select("id", south.alias("south"), west.alias("west"))
+    cells = placed_stations(stations).select("id", south.alias("south"), west.alias("west"))
     return (
         monthly.join(normals, ["id", "element", "month"]).join(cells, "id")
         .groupBy("element", "year", "month", "south", "west")
@@ -126,7 +122,7 @@ def temperature_estimates(observations: DataFrame, stations: DataFrame) -> DataF
     """
     usual = monthly_sums(observations, ["TMAX"]).groupBy("id", "month").agg((F.sum("total").cast("double") / F.sum("days")).alias("observed_tmax"))
     height = F.when(to_double("elevation") != -999.9, to_double("elevation")).alias("elevation")
-    places = _placed(stations).join(stations.select("id", height), "id").withColumn("_fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int"))
+    places = placed_stations(stations).join(stations.select("id", height), "id").withColumn("_fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int"))
     rows = places.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))).join(usual, ["id", "month"], "left").withColumn(
         "_x", F.array(*_influences()))
     size = len(_influences())

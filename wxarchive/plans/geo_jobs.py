@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxarchive.operators import geo
+from wxarchive.operators import geo, storms
 from wxarchive.operators.versions import current_values
 from wxarchive.plans.sql import CURRENT_VALUES_SQL, haversine_sql
 from wxarchive.plans.workspace import ensure_checkpoint_dir, job_path
@@ -157,3 +157,8 @@ SELECT id, date,
        count(*) AS donors
 FROM offers GROUP BY id, date
 """
+
+
+def storm_events(spark: SparkSession, root: str, min_prcp: int = 100, radius_km: float = 200.0) -> DataFrame:
+    """Storms: days with 10 mm of rain or more, chained over neighbouring days and stations within 200 km."""
+    return storms.storm_events(read_table(spark, root, "observations"), read_table(spark, root, "stations"), min_prcp, radius_km)
