@@ -200,7 +200,7 @@ def test_license_notices_with_gaps(spark):
 
 def test_each_notice_with_a_word_changed():
     """Real notices inside made-up sentences; a changed name or version may leave the license open, never the notice."""
-    known = [licenses.Notice(name, text, 0.8) for name, text in licenses.templates()]
+    known = licenses.NoticeIndex(licenses.templates())
     for notice in licenses.NOTICES.values():
         words = notice.split()
         for i in range(len(words)):
@@ -210,8 +210,33 @@ def test_each_notice_with_a_word_changed():
     assert licenses.find_notices("Released under an MIT License", known) == [("MIT", 0.8, 0, 29)]
 
 
+def _common(a, b):
+    """Length of the longest common subsequence, by the textbook table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def test_index_and_band_lose_no_notice():
+    """Real notices in made-up words, with words missing or changed and one put in between, against aligning every notice everywhere."""
+    index, rng = licenses.NoticeIndex(licenses.NOTICES.items()), random.Random(8)
+    for round_ in range(4 * len(index.notices)):
+        notice = index.notices[round_ % len(index.notices)]
+        words = list(notice.words)
+        for at in rng.sample(range(len(words)), notice.spare):
+            words[at] = rng.choice(["changed", ""])
+        words.insert(rng.randrange(len(words)), "between")
+        words = [w for w in ["one", "two", "the", *words, "license", "three"] if w]
+        found = {k for k, begins in index.candidates(words).items() for begin in begins
+                 if any(licenses.find_near(index.notices[k], words, begin, 2 * index.notices[k].drift))}
+        assert found == {k for k, n in enumerate(index.notices) if _common(n.words, words) >= n.need}, words
+
+
 def test_similar_licenses_are_told_apart():
-    known = [licenses.Notice(name, text, 0.8) for name, text in licenses.templates()]
+    known = licenses.NoticeIndex(licenses.templates())
     header = licenses.NOTICES["GPL header"]
     cases = {
         header: "GPL header", header.replace("GNU", "GNU Affero"): "AGPL header", header.replace("GNU", "GNU Lesser"): "LGPL header",

@@ -1,15 +1,20 @@
 """License notices in documents: which, how complete, and where.
 
 The notices are few, so they travel with the job. Documents are matched against
-them where they lie; nothing is shuffled. A match may lack a share of the notice's
-words. That leaves at least one of any set of more words, so documents without
-a notice's few rarest words are passed over, and no match is lost by that.
+them where they lie; nothing is shuffled. Winnowed fingerprints of the notices in
+an inverted index say which notice may begin where in a text. An alignment in a band
+around that place then tells how much of the notice is there, and its span.
+
+A match may lack a share of the notice's words. However they are spread, some words in
+a row stay, also with another word put between them, and shingles are short enough
+that one in the index lies among those. Many words put in between can hide a short notice.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -77,10 +82,6 @@ def templates() -> list[tuple[str, str]]:
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
-#: Words too frequent in any text to look for first.
-_FREQUENT = frozenset("a an and any are as at be by for from in is it may not of on or such that the this to under version with work you your".split())
-
-
 class Notice:
     """The words of one notice, and what finding at least the share ``least`` of them in order takes."""
 
@@ -88,10 +89,22 @@ class Notice:
         self.name, self.words = name, _WORD.findall(text.lower())
         self.need = max(1, math.ceil(least * len(self.words) - 1e-9))
         self.spare = len(self.words) - self.need
-        self.reach = len(self.words) + max(8, len(self.words) // 4)  # words from the first to the last, others between them included
+        self.drift = max(8, len(self.words) // 4)  # how many words may be put between the notice's own
+        self.reach = len(self.words) + self.drift
         self.counts = Counter(self.words)
-        rarest = sorted(self.words, key=lambda w: (w in _FREQUENT, -len(w), w))
-        self.anchors = frozenset(rarest[:self.spare + 1])
+
+    def fingerprints(self) -> dict[tuple[str, ...], list[int]]:
+        """Winnowed shingles and where they begin: one of every ``row`` words that can stay in a row is among them."""
+        row = math.ceil(self.need / (self.spare + 2))
+        size = min(row, 2 if row < 4 else 3)
+        shingles = list(zip(*(self.words[i:] for i in range(size))))
+        hashes = [zlib.crc32(" ".join(shingle).encode()) for shingle in shingles]
+        window = row - size + 1
+        chosen = {min(range(i, i + window), key=lambda at: (hashes[at], -at)) for i in range(len(shingles) - window + 1)}
+        places = defaultdict(list)
+        for at in sorted(chosen):
+            places[shingles[at]].append(at)
+        return places
 
     def _masks(self, words: list[str]) -> dict[str, int]:
         places = defaultdict(list)
@@ -109,40 +122,73 @@ class Notice:
 
     def possible(self, words: set[str]) -> bool:
         """Whether a text with these distinct words can hold enough of the notice."""
-        return not self.anchors.isdisjoint(words) and sum(n for word, n in self.counts.items() if word not in words) <= self.spare
-
-
-def common_lengths(masks: dict[str, int], size: int, words: Iterable[tuple[int, str]]) -> Iterator[tuple[int, int]]:
+        return len(self.counts.keys() - words) <= self.spare and sum(n for word, n in self.counts.items() if word not in words) <= self.spare
+
+
+class NoticeIndex:
+    """Notices by their fingerprints."""
+
+    def __init__(self, notices: Iterable[tuple[str, str]], least: float = 0.8):
+        self.notices = [notice for name, text in notices if (notice := Notice(name, text, least)).words]
+        self.places: dict[int, dict[tuple[str, ...], list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        for k, notice in enumerate(self.notices):
+            for shingle, starts in notice.fingerprints().items():
+                self.places[len(shingle)][shingle] += [(k, at) for at in starts]
+
+    def candidates(self, words: list[str]) -> dict[int, set[int]]:
+        """For each notice that may be in the text, the word numbers at which it may begin, to the nearest multiple of its drift."""
+        begins, distinct, possible = defaultdict(set), set(words), {}
+        for size, places in self.places.items():
+            shingles = zip(*(words[i:] for i in range(size)))
+            for at, shingle in [hit for hit in enumerate(shingles) if hit[1] in places]:
+                for k, start in places[shingle]:
+                    if k not in possible:
+                        possible[k] = self.notices[k].possible(distinct)
+                    if possible[k]:
+                        drift = self.notices[k].drift
+                        begins[k].add(round((at - start) / drift) * drift)
+        return begins
+
+
+def common_lengths(masks: dict[str, int], size: int, words: Iterable[tuple[int, int, str]], width: int) -> Iterator[tuple[int, int]]:
     """``(position, length)`` of the longest common subsequence of a notice and the words up to each position.
 
-    One bit per word of the notice, zero where the length grows (Hyyrö's bit-parallel recurrence).
+    ``words`` have a position, the notice's word expected there, and the word. It
+    matches only words at most ``width`` from the expected one. One bit per word of
+    the notice, zero where the length grows (Hyyrö's bit-parallel recurrence).
     """
     full = state = (1 << size) - 1
-    for at, word in words:
-        if mask := masks.get(word):
+    band = (1 << 2 * width + 1) - 1
+    for at, expected, word in words:
+        low = expected - width
+        if mask := masks.get(word, 0) & (band << low if low > 0 else band >> -low):
             both = state & mask
             state = ((state + both) | (state - both)) & full
             yield at, size - state.bit_count()
 
 
-def find_in(notice: Notice, words: list[str], low: int, high: int) -> Iterator[tuple[int, int, int]]:
-    """``(matched words, first, last)`` of each place in ``words[low:high]`` that holds enough of the notice.
+def find_near(notice: Notice, words: list[str], begin: int, width: int) -> Iterator[tuple[int, int, int]]:
+    """``(matched words, first, last)`` of each place that holds enough of the notice, aligned in a band.
 
+    The band holds the alignments in which each word lies at most ``width`` words from
+    where it would be if the notice began at word ``begin`` and had no gaps.
     A matched word counts three, and each word of the span costs one; the best
     end is taken, then the best start for it.
     """
+    size = len(notice.words)
+    low, high = max(0, begin - width), min(len(words), begin + size + width)
     parts = [(low, high, low)]
     while parts:
         low, high, earliest = parts.pop()  # only ends from ``earliest`` on are left to look at
         if high - max(low, earliest) < 1 or high - low < notice.need:
             continue
-        here = common_lengths(notice.forward, len(notice.words), zip(range(low, high), words[low:high]))
+        here = common_lengths(notice.forward, size, ((i, i - begin, words[i]) for i in range(low, high)), width)
         ends = [(at - 3 * n, at) for at, n in here if n >= notice.need and at >= earliest]
         if not ends:
             continue
         last = min(ends)[1]
         back = range(last, max(low, last - notice.reach + 1) - 1, -1)
-        lengths = list(common_lengths(notice.backward, len(notice.words), ((i, words[i]) for i in back)))
+        lengths = list(common_lengths(notice.backward, size, ((i, size - 1 - i + begin, words[i]) for i in back), width))
         starts = [(-at - 3 * n, -at, n) for at, n in lengths if n >= notice.need]
         if starts:
             _, first, matched = min(starts)
@@ -153,7 +199,7 @@ def find_in(notice: Notice, words: list[str], low: int, high: int) -> Iterator[t
             parts += [(low, last - step + 1, earliest), (max(low, last + step - notice.reach + 1), high, last + step)]
 
 
-def find_notices(text: str, notices: list[Notice]) -> list[tuple[str, float, int, int]]:
+def find_notices(text: str, index: NoticeIndex) -> list[tuple[str, float, int, int]]:
     """``(license, coverage, start, end)`` of each notice in a text, by position.
 
     ``start`` and ``end`` are code points. Of overlapping matches the one stays
@@ -161,17 +207,11 @@ def find_notices(text: str, notices: list[Notice]) -> list[tuple[str, float, int
     """
     spots = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spots]
-    distinct, matches = set(words), set()
-    for k, notice in enumerate(notices):
-        if len(words) < notice.need or not notice.possible(distinct):
-            continue
-        done = 0  # windows overlap by half, so that each possible span lies within one
-        for at in (i for i, word in enumerate(words) if word in notice.anchors):
-            end = min(len(words), at + notice.reach)
-            while done < end:
-                low = max(done - notice.reach, at - notice.reach, 0)
-                done = min(len(words), low + 2 * notice.reach)
-                matches |= {(3 * n - len(notice.words) - (b - a + 1), n, a, b, k) for n, a, b in find_in(notice, words, low, done)}
+    notices, matches = index.notices, set()
+    for k, begins in index.candidates(words).items():
+        notice = notices[k]
+        for begin in begins:
+            matches |= {(3 * n - len(notice.words) - (b - a + 1), n, a, b, k) for n, a, b in find_near(notice, words, begin, 2 * notice.drift)}
     kept: list[tuple[int, int, str, float]] = []
     ranked = sorted(matches, key=lambda m: (-m[0], m[2], m[3], m[4]))
     for score, n, a, b, k in ranked:
@@ -191,15 +231,14 @@ def scan_licenses(
     ``coverage`` is that share, ``start`` and ``end`` bound the notice in code
     points. NULL and empty texts have no notices; a repeated row reports its own.
     """
-    known = [Notice(name, notice, least) for name, notice in (templates() if notices is None else notices)]
-    anchors = frozenset().union(*(notice.anchors for notice in known))
+    index = NoticeIndex(templates() if notices is None else notices, least)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
                 (i, *match)
-                for i, text in enumerate(batch.column(1).to_pylist()) if not anchors.isdisjoint(_WORD.findall(text.lower()))
-                for match in find_notices(text, known)
+                for i, text in enumerate(batch.column(1).to_pylist())
+                for match in find_notices(text, index)
             ]
             at, names, coverage, start, end = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
