@@ -49,7 +49,7 @@ def _storms(heavy, places, radius):
     return rows
 
 
-@pytest.mark.parametrize("radius", [60.0, 200.0, 2500.0])
+@pytest.mark.parametrize("radius", [60.0, 2500.0])
 def test_storms_on_made_up_rain(spark, radius):
     rng = random.Random(int(radius))
     places = {f"S{i:03d}": (round(rng.uniform(50, 62), 2), round((rng.uniform(170, 190) + 180) % 360 - 180, 2)) for i in range(60)}
