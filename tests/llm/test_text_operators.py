@@ -59,6 +59,20 @@ def test_cascade_gives_the_verdict_of_all_rules(docs):
         rejects = rejects | rule.rejects
     assert judged.where(F.col("kept") != ~(F.col("base_failed") | rejects)).count() == 0
     assert judged.where("kept").count() == judged.where("rejected_by is null").count() > 0
+    passed = quality_rules.passing(docs)
+    assert passed.columns == docs.columns
+    assert passed.exceptAll(judged.where("kept").select(docs.columns)).count() == 0
+    assert passed.count() == judged.where("kept").count()
+
+
+def test_repeated_words_are_counted_after_earlier_rules(spark, monkeypatch):
+    """With repeated words last in the order, the other rules filter below that measure in the plan."""
+    monkeypatch.setattr(quality_rules, "order_rules", lambda sample, rules: sorted(rules, key=lambda r: r.name == "repeated words"))
+    texts = spark.createDataFrame([(1, "one two three"), (2, " ".join(f"word{i}" for i in range(30)))], "doc_id long, text string")
+    passed = quality_rules.passing(texts)
+    assert [r.doc_id for r in passed.collect()] == [2]
+    plan = passed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("n_repeat_words") < plan.index("xxhash64") < plan.rindex("Filter")
 
 
 def test_simhash_groups_match_all_pairs(docs, texts):
@@ -271,7 +285,7 @@ def test_classifier_keeps_clean_documents_after_rules(spark, scratch):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     path = os.environ["TOKENIZER_DIR"]
-    assert quality_rules.judge(none).count() == 0
+    assert quality_rules.judge(none).count() == quality_rules.passing(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert token_files.read_token_counts(token_files.write_token_files(none, f"{path}/byte_bpe_50k.json")).count() == 0

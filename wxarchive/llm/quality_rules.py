@@ -22,10 +22,15 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 class Rule(NamedTuple):
-    """A named reason to reject a document: ``rejects`` is a boolean column over text and measures."""
+    """A named reason to reject a document.
+
+    ``rejects`` is a boolean column over the text and its measures. ``prepare`` adds
+    measures that only this rule looks at, so that they are taken when its turn comes.
+    """
 
     name: str
     rejects: Column
+    prepare: Callable[[DataFrame], DataFrame] = lambda docs: docs
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -42,22 +47,35 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     names of measures are replaced. Windows are compared by 64-bit hash inside
     the row, so a text of n words costs n log n at most and nothing is shuffled.
     """
+    return _with_repeats(_counted(docs, text))
+
+
+def _counted(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with all measures but the repeated words, and with its ``_words``."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in MEASURES]
-    split = docs.select(*kept, words(F.col(text)).alias("_words"), lines.alias("_lines"),
+    split = docs.select(*kept, _in_place(words(F.col(text))).alias("_words"), lines.alias("_lines"),
                         F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).alias("_symbols"))
-    last = F.size("_words") - WINDOW
-    window = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)])
-    hashed = split.select(
+    return split.select(
         *kept,
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "_words")).cast("long").alias("word_chars"),
         F.col("_symbols").cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        "_words",
+    )
+
+
+def _with_repeats(counted: DataFrame) -> DataFrame:
+    """Replace the ``_words`` of :func:`_counted` with ``n_repeat_words``."""
+    base = [F.col(f"`{c}`") for c in counted.columns if c != "_words"]
+    last = F.size("_words") - WINDOW
+    window = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)])
+    hashed = counted.select(
+        *base,
         F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window)).otherwise(F.array().cast("array<bigint>")).alias("_hashes"),
     )
-    base = [*kept, "n_words", "word_chars", "n_symbols", "n_dup_lines"]
     ranked = F.array_sort(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     sorted_ = hashed.select(*base, F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), ranked).alias("_ranked"))
     twice = lambda x, j: (x["h"] == F.get("_ranked", j - 1)["h"]) | (x["h"] == F.get("_ranked", j + 1)["h"])
@@ -65,14 +83,24 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     found = sorted_.select(*base, starts.alias("_starts"))
     covered = F.transform("_starts", lambda s, j: F.least(F.lit(WINDOW), F.coalesce(F.get("_starts", j + 1) - s, F.lit(WINDOW))))
     repeated = F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long")
-    # The partition id, which always holds, keeps a later filter above this step. Spark would
-    # otherwise copy the steps into the filter, each as often as the next one mentions it.
-    return found.select(*base, F.when(F.spark_partition_id() >= 0, repeated).alias("n_repeat_words"))
+    return found.select(*base, _in_place(repeated).alias("n_repeat_words"))
+
 
+def _in_place(column: Column) -> Column:
+    """``column``, computed in this step only.
 
-def base_failed() -> Column:
+    The partition id, which always holds, keeps a later filter above the step. Spark would
+    otherwise copy the steps into the filter, each as often as the next one mentions it.
+    """
+    return F.when(F.spark_partition_id() >= 0, column)
+
+
+def base_rules() -> list[Rule]:
     """Under 20 words, or more than 30% of the words in repeated windows."""
-    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return [
+        Rule("few words", F.col("n_words") < 20),
+        Rule("repeated words", 100 * F.col("n_repeat_words") > 30 * F.col("n_words"), _with_repeats),
+    ]
 
 
 def _count(pattern: str) -> Column:
@@ -102,14 +130,14 @@ def order_rules(sample: DataFrame, rules: Sequence[Rule], measure: Callable[[Dat
     """``rules`` sorted by rejections per unit of cost, the best first.
 
     ``sample`` holds measured documents, and ``measure`` gives a rule's cost over
-    them and what it rejects. The cost of reading them is taken off. The order
+    them, its own measures included, and what it rejects. The cost of reading them is taken off. The order
     decides how soon the cascade can stop, never what it rejects.
     """
     measure(sample, F.lit(False))
     reading = measure(sample, F.lit(False))[0]
     value = {}
     for rule in rules:
-        cost, rejected = measure(sample, rule.rejects)
+        cost, rejected = measure(rule.prepare(sample), rule.rejects)
         value[rule.name] = rejected / max(cost - reading, 1e-3)
     return sorted(rules, key=lambda rule: -value[rule.name])
 
@@ -125,15 +153,33 @@ def cascade(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return measured.withColumn("rejected_by", first)
 
 
+def _some(docs: DataFrame) -> DataFrame:
+    """About 4,000 texts, on which rules are timed."""
+    return docs.select("text").sample(fraction=min(1.0, 4000 / max(1, docs.count())), seed=5)
+
+
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     """Measure every document and decide whether to keep it.
 
-    Adds the columns of :data:`MEASURES`, ``base_failed`` (under 20 words, or more
-    than 30% of the words in repeated windows), ``rejected_by`` (the rule that
+    Adds the columns of :data:`MEASURES`, ``base_failed`` (some rule of
+    :func:`base_rules` rejects it), ``rejected_by`` (the rule that
     rejected it, if any) and ``kept``. NULL and empty texts fail the base rules.
     """
     named = docs if text == "text" else docs.withColumn("text", F.col(text))
-    some = named.select("text").sample(fraction=min(1.0, 4000 / max(1, named.count())), seed=5)
-    rules = order_rules(saved(measures(some), "rule-measures"), standard_rules())
-    measured = measures(named).withColumn("base_failed", base_failed())
+    rules = order_rules(saved(measures(_some(named)), "rule-measures"), standard_rules())
+    few, repeated = base_rules()
+    measured = measures(named).withColumn("base_failed", few.rejects | repeated.rejects)
     return cascade(measured, [Rule("base", F.col("base_failed")), *rules]).withColumn("kept", F.col("rejected_by").isNull())
+
+
+def passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with the columns of ``docs`` alone.
+
+    A document leaves at the first rule that rejects it. The base rules take their
+    place in the order like all others, so repeated words, the dearest measure, are
+    looked for only in documents that the rules before have let through.
+    """
+    left = _counted(docs)
+    for rule in order_rules(saved(_counted(_some(docs)), "rule-counts"), [*base_rules(), *standard_rules()]):
+        left = rule.prepare(left).where(~rule.rejects)
+    return left.select([F.col(f"`{c}`") for c in docs.columns])
