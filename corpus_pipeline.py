@@ -33,7 +33,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     NULL and empty texts don't. Repeated rows are judged alike, and columns other
     than ``text`` pass through under any name.
     """
-    return _on_own_columns(docs, lambda own: quality_rules.judge(own).where("kept"))
+    return _on_own_columns(docs, quality_rules.passing)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
