@@ -163,12 +163,15 @@ def candidate_pairs(points: DataFrame, side: float, left: DataFrame | None = Non
     )
 
 
+def others_within(points: DataFrame, radius_km: float, left: DataFrame | None = None) -> DataFrame:
+    """Pairs of a point of ``left`` (all ``points`` by default) and any other point at most ``radius_km`` away."""
+    side = chord_for_km(radius_km) * (1 + _MARGIN) + 1e-12
+    return candidate_pairs(points, side, left).where((F.col("id1") != F.col("id2")) & (F.col("distance") <= radius_km))
+
+
 def pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
     """Unordered pairs (id1 < id2) of points at most ``radius_km`` apart."""
-    side = chord_for_km(radius_km) * (1 + _MARGIN) + 1e-12
-    return candidate_pairs(points, side).where(
-        (F.col("id1") < F.col("id2")) & (F.col("distance") <= radius_km)
-    )
+    return others_within(points, radius_km).where(F.col("id1") < F.col("id2"))
 
 
 def _smallest_ids_per_place(points: DataFrame, n: int) -> DataFrame:
