@@ -130,8 +130,8 @@ def order_rules(sample: DataFrame, rules: Sequence[Rule], measure: Callable[[Dat
     """``rules`` sorted by rejections per unit of cost, the best first.
 
     ``sample`` holds measured documents, and ``measure`` gives a rule's cost over
-    them, its own measures included, and what it rejects. The cost of reading them is taken off. The order
-    decides how soon the cascade can stop, never what it rejects.
+    them, its own measures included, and what it rejects. The cost of reading them
+    is taken off. The order decides how soon the cascade can stop, never what it rejects.
     """
     measure(sample, F.lit(False))
     reading = measure(sample, F.lit(False))[0]
