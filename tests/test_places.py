@@ -88,6 +88,24 @@ def test_weather_keeps_every_place(spark):
     assert nothing.columns == weather_at(places, observed, stations).columns and nothing.where("tmax IS NULL").count() == len(spots)
 
 
+def test_weather_of_many_places_on_few_dates(spark, monkeypatch):
+    """Made-up places and reports; a date's places are dealt out in blocks, and nothing is gathered to find the answers."""
+    monkeypatch.setattr("wxarchive.operators.places.PLACES_PER_BLOCK", 7)
+    rng = random.Random(5)
+    spot = lambda: (round(rng.uniform(-90, 90), 1), round(rng.uniform(-180, 180), 1))
+    stations = {f"S{i:02d}": spot() for i in range(40)} | {"T1": (0.0, 5.0), "T0": (0.0, -5.0)}
+    values = {(i, DAY + dt.timedelta(days=d)): rng.randrange(300) for i in stations for d in range(3) if i[0] == "T" or rng.random() < 0.5}
+    observed = spark.createDataFrame([(i, day, "TMAX", v, LOADED) for (i, day), v in values.items()], OBSERVED)
+    places = [(k, DAY + dt.timedelta(days=k % 4), *(spot() if k > 3 else (0.0, 0.0))) for k in range(150)]
+    spark.sparkContext.setJobGroup("weather of many places", "")
+    found = weather_at(spark.createDataFrame(places, "key long, date date, latitude double, longitude double"), observed, _stations(spark, stations), ["TMAX"])
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("weather of many places")
+    for row in found.collect():
+        near = min(((round(haversine(stations[i], (row.latitude, row.longitude)), 6), i) for i, day in values if day == row.date), default=None)
+        assert (row.tmax, row.tmax_km and round(row.tmax_km, 6)) == ((values[near[1], row.date], near[0]) if near else (None, None))
+    assert found.count() == len(places)
+
+
 def _record(stations):
     """The record of one place from ``{id: {date: value}}``: ``{date: (value, id, shift)}``."""
     record, left = {}, dict(stations)

@@ -9,14 +9,65 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxarchive.functions.geo import chord_for_km, km_for_chord
-from wxarchive.operators.geo import candidate_pairs, mean_spacing_km, placed_stations, proximity_clusters
+from wxarchive.functions.geo import haversine_km
+from wxarchive.operators.geo import haversine_of_arrays, placed_stations, proximity_clusters
 from wxarchive.operators.versions import current_values
 from wxarchive.plans.workspace import saved
 
 
+#: Places of one date that are searched by one task; more are dealt out to several.
+PLACES_PER_BLOCK = 100_000
+
+
+def _nearest_reports(elements: list[str]):
+    """A ``mapInPandas`` function finding each place's nearest report of every element.
+
+    Rows come by date and block, the reports first, by id. Only these are held; the
+    places after them pass in batches.
+    """
+
+    def vectors(rows: pd.DataFrame) -> np.ndarray:
+        lat, lon = np.radians(rows["latitude"].to_numpy(float)), np.radians(rows["longitude"].to_numpy(float))
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+    def nearest(places: pd.DataFrame, reports: pd.DataFrame) -> np.ndarray:
+        spots, others, found = vectors(places), vectors(reports).T, []
+        step = max(1, 4_000_000 // len(reports))
+        for start in range(0, len(places), step):
+            closeness = spots[start:start + step] @ others
+            # Rounding can swap reports that are about equally near, so those are told apart by their distance.
+            place, report = np.nonzero(closeness >= closeness.max(axis=1, keepdims=True) - 1e-12)
+            here, there = places.iloc[start + place], reports.iloc[report]
+            km = haversine_of_arrays(*[side[c].to_numpy(float) for side in (here, there) for c in ("latitude", "longitude")])
+            order = np.lexsort((report, km, place))
+            found.append(report[order][np.unique(place[order], return_index=True)[1]])
+        return np.concatenate(found)
+
+    def find(frames):
+        current, held = None, []
+        for frame in frames:
+            for key, rows in frame.groupby(["date", "block"], sort=False):
+                if key != current:
+                    current, held = key, []
+                is_place = rows["element"].isna()
+                held.append(rows[~is_place])
+                places = rows[is_place]
+                if places.empty:
+                    continue
+                held = [pd.concat(held)]
+                answer = places[["date", "latitude", "longitude"]].reset_index(drop=True)
+                for e in elements:
+                    reports = held[0][held[0]["element"] == e]
+                    best = reports.iloc[nearest(places, reports)] if len(reports) else reports.reindex(range(len(places)))
+                    for c, kind in (("value", "Int32"), ("latitude", "Float64"), ("longitude", "Float64")):
+                        answer[f"{e}_{c}"] = best[c].astype(kind).array
+                yield answer
+
+    return find
+
+
 def weather_at(
-    places: DataFrame, observations: DataFrame, stations: DataFrame, elements: Iterable[str] = ("TMAX", "TMIN", "PRCP"), growth: float = 3.0
+    places: DataFrame, observations: DataFrame, stations: DataFrame, elements: Iterable[str] = ("TMAX", "TMIN", "PRCP")
 ) -> DataFrame:
     """``places`` with the day's weather: for each element its value and ``<element>_km``, how far away it was measured.
 
@@ -25,46 +76,24 @@ def weather_at(
     from the smallest id. Both columns are NULL if no station did, or if the date
     or position is NULL; no row of ``places`` is lost or doubled.
 
-    Each different place and date is searched once, among the reports in neighbouring
-    cubes. Those without a proven answer go on to cubes ``growth`` times larger.
+    Each different place and date is searched once. It meets the reports of its date in
+    one task, where they are compared as arrays, so pairs never become rows. A date with
+    very many places is dealt out in blocks, each with a copy of the date's reports.
     """
-    elements = list(elements)
-    day, spot = ("date", "element"), ("date", "latitude", "longitude")
-    reports = saved(
-        current_values(observations, elements).join(placed_stations(stations), "id")
-        .groupBy(*day, "latitude", "longitude").agg(F.min(F.struct("id", "value")).alias("report")),
-        "placed-reports",
-    )
-    per_day = reports.groupBy(*day).agg(F.count(F.lit(1)).alias("n"))
-    pending = saved(
-        places.select(*spot).dropna().distinct().withColumn("element", F.explode(F.array(*map(F.lit, elements))))
-        .join(per_day, list(day), "left_semi"),
-        "places-to-search",
-    )
-    side = chord_for_km(mean_spacing_km(per_day.agg(F.avg("n")).first()[0] or 1) / 4)
-    found = []
-    while not pending.isEmpty():
-        final = side >= 2  # a chord of 2 spans the globe
-        pairs = candidate_pairs(reports, side, pending, day)
-        best = pairs.groupBy(*day, F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude")).agg(
-            F.min(F.struct("distance", "report2")).alias("best"))
-        if not final:
-            best = best.where(F.col("best.distance") <= km_for_chord(side) * (1 - 1e-9))
-        found.append(saved(best, "places-found"))
-        if final:
-            break
-        pending = saved(pending.join(found[-1], [*day, "latitude", "longitude"], "left_anti"), "places-to-search")
-        side = min(side * growth, 2 + 1e-9)
-
-    names = [(e, e.lower()) for e in elements]
-    if not found:
-        return places.select("*", *[F.lit(None).cast(kind).alias(c) for _, n in names for c, kind in ((n, "int"), (f"{n}_km", "double"))])
-    answers = found[0]
-    for more in found[1:]:
-        answers = answers.unionByName(more)
-    of = lambda e, field: F.max(F.when(F.col("element") == e, F.col(f"best.{field}")))
-    wide = answers.groupBy(*spot).agg(*[c for e, n in names for c in (of(e, "report2.value").alias(n), of(e, "distance").alias(f"{n}_km"))])
-    return places.join(wide, list(spot), "left").select(*[places[c] for c in places.columns], *[c for _, n in names for c in (n, f"{n}_km")])
+    elements, spot = list(elements), ["date", "latitude", "longitude"]
+    spots = places.select(*spot).dropna().distinct()
+    dates = spots.groupBy("date").agg(F.ceil(F.count(F.lit(1)) / PLACES_PER_BLOCK).cast("int").alias("blocks"))
+    reports = current_values(observations, elements).join(placed_stations(stations), "id").join(dates, "date").select(
+        *spot, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "element", "id", "value")
+    asked = spots.join(dates, "date").select(*spot, F.pmod(F.xxhash64("latitude", "longitude"), "blocks").cast("int").alias("block"))
+    together = reports.unionByName(asked, allowMissingColumns=True).repartition("date", "block").sortWithinPartitions(
+        "date", "block", F.col("element").isNull(), "id")
+    found = together.mapInPandas(_nearest_reports(elements), "date date, latitude double, longitude double, " + ", ".join(
+        f"{e}_value int, {e}_latitude double, {e}_longitude double" for e in elements))
+    weather = [c for e in elements for c in (
+        F.col(f"{e}_value").alias(e.lower()), haversine_km("latitude", "longitude", f"{e}_latitude", f"{e}_longitude").alias(f"{e.lower()}_km"))]
+    answers = found.select(*spot, *weather)
+    return places.join(answers, spot, "left").select(*[places[c] for c in places.columns], *[answers[c] for c in answers.columns[3:]])
 
 
 def _joining_order(stations: pd.DataFrame) -> pd.DataFrame:
