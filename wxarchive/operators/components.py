@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Parents are written to the shared folder each round: lineage stays short, a
     lost executor costs one round, and both sides of every join come straight
     from a scan or an exchange, so adaptive execution can split the partition
-    of a vertex that a large component shares as its parent.
+    of a vertex that a large component shares as its parent. Merge joins keep the
+    tables, which are small on disk only, from going through the driver each round.
     """
     ends = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     both = saved(
@@ -35,13 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         above = parents.select(F.col("id").alias("parent"), F.col("parent").alias("grandparent"))
-        chain = parents.join(above, "parent")
+        chain = parents.hint("merge").join(above, "parent")
         offers = (
-            both.join(chain.select(F.col("id").alias("dst"), "grandparent"), "dst")
+            both.hint("merge").join(chain.select(F.col("id").alias("dst"), "grandparent"), "dst")
             .groupBy(F.col("src").alias("id"))
             .agg(F.min("grandparent").alias("offer"))
         )
-        seen = chain.join(offers, "id")
+        seen = chain.hint("merge").join(offers, "id")
         own = seen.select("id", F.least("parent", "grandparent", "offer").alias("parent"), F.col("parent").alias("old"))
         hooked = seen.select(F.col("parent").alias("id"), F.col("offer").alias("parent"),
                              F.lit(None).cast(parents.schema["id"].dataType).alias("old"))

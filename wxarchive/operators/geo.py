@@ -132,14 +132,19 @@ def _cells(points: DataFrame, side: float) -> DataFrame:
 
 
 def _neighbour_cells(points: DataFrame, side: float) -> DataFrame:
-    """Each point once per cube of its 3x3x3 neighbourhood, as ``_cx, _cy, _cz``."""
+    """Each point once per cube of its 3x3x3 neighbourhood that the unit sphere passes through, as ``_cx, _cy, _cz``."""
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     home = _cells(points, side)
+    # Along an axis, cube c reaches from c to c + 1 sides; other cubes hold no point.
+    axes = [F.col(c) for c in ("_cx", "_cy", "_cz")]
+    nearest = sum(F.pow(F.greatest(F.lit(0), c, -c - 1) * side, 2) for c in axes)
+    farthest = sum(F.pow(F.greatest(c + 1, -c) * side, 2) for c in axes)
     return (
         home.withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
         .withColumn("_dz", F.explode(offsets))
         .withColumn("_cx", F.col("_cx") + F.col("_dx")).withColumn("_cy", F.col("_cy") + F.col("_dy"))
         .withColumn("_cz", F.col("_cz") + F.col("_dz")).drop("_dx", "_dy", "_dz")
+        .where((nearest <= 1 + _MARGIN) & (farthest >= 1 - _MARGIN))
     )
 
 
@@ -153,20 +158,27 @@ def candidate_pairs(points: DataFrame, side: float, left: DataFrame | None = Non
     Returns ``id1, latitude1, longitude1, id2, latitude2, longitude2, distance``
     for every pair closer than chord ``side`` and some farther ones. Both sides of a
     pair have equal values in the columns ``on``, which are returned too.
+
+    Points are many times more once they stand in all their cubes, which a plan's size
+    estimates don't see. A merge join keeps either side from being broadcast.
     """
     keys = ("_cx", "_cy", "_cz", *on)
     probe = _prefixed(_neighbour_cells(left if left is not None else points, side), "1", keys)
     build = _prefixed(_cells(points, side), "2", keys)
-    joined = probe.join(build, list(keys)).drop("_cx", "_cy", "_cz")
+    joined = probe.hint("merge").join(build, list(keys)).drop("_cx", "_cy", "_cz")
     return joined.withColumn(
         "distance", haversine_km("latitude1", "longitude1", "latitude2", "longitude2")
     )
 
 
+def _reach(radius_km: float) -> float:
+    """A cube side with which neighbouring cubes hold every pair at most ``radius_km`` apart."""
+    return chord_for_km(radius_km) * (1 + _MARGIN) + 1e-12
+
+
 def others_within(points: DataFrame, radius_km: float, left: DataFrame | None = None) -> DataFrame:
     """Pairs of a point of ``left`` (all ``points`` by default) and any other point at most ``radius_km`` away."""
-    side = chord_for_km(radius_km) * (1 + _MARGIN) + 1e-12
-    return candidate_pairs(points, side, left).where((F.col("id1") != F.col("id2")) & (F.col("distance") <= radius_km))
+    return candidate_pairs(points, _reach(radius_km), left).where((F.col("id1") != F.col("id2")) & (F.col("distance") <= radius_km))
 
 
 def pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
