@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from wxarchive.operators import geo
 
+OBSERVED = "id string, date date, element string, value int, quality_flag string, loaded_at timestamp"
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -12,3 +17,11 @@ def test_points_in_all_their_cubes_are_not_broadcast(spark):
     points = spark.range(9).selectExpr("concat('S', id) AS id", "double(id) AS latitude", "double(id) AS longitude")
     assert "Broadcast" not in _plan(geo.candidate_pairs(points, 0.1))
     assert geo.candidate_pairs(points, 0.1).where("id1 < id2 AND distance < 200").count() == 8
+
+
+def test_gaps_are_filled_from_pairs_of_one_date(spark):
+    current = spark.createDataFrame([], OBSERVED)
+    stations = spark.createDataFrame([], "id string, latitude string, longitude string")
+    keys = re.findall(r"SortMergeJoin \[(.*?)\]", _plan(geo.tmax_gap_fill(current, stations)))
+    in_cubes = [k for k in keys if "_cx" in k]
+    assert in_cubes and all("date" in k for k in in_cubes) and not any("donor" in k for k in keys)

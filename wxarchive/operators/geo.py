@@ -324,19 +324,18 @@ def tmax_gap_fill(current: DataFrame, stations: DataFrame, radius_km: float = 10
     station-days with a TMIN and no TMAX. The estimate is the
     inverse-distance-squared weighted mean of donor TMAX values, or the plain
     mean of the donors at distance 0 when there are any.
+
+    Targets meet the reports of their date in neighbouring cubes, so only stations
+    that have something to give are paired, however dense the network is.
     """
-    pts = station_points(stations)
-    links = pairs_within(pts, radius_km)
-    directed = links.select(F.col("id1").alias("id"), F.col("id2").alias("donor"), "distance").unionByName(
-        links.select(F.col("id2").alias("id"), F.col("id1").alias("donor"), "distance")
-    )
     day = current.where(F.col("element").isin("TMAX", "TMIN")).groupBy("id", "date").agg(
         F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
         F.max(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin"),
-    )
-    targets = day.where(F.col("tmin").isNotNull() & F.col("tmax").isNull()).select("id", "date")
-    donors = day.where(F.col("tmax").isNotNull()).select(F.col("id").alias("donor"), "date", "tmax")
-    offers = targets.join(directed, "id").join(donors, ["donor", "date"])
+    ).join(station_points(stations), "id")
+    targets = day.where(F.col("tmin").isNotNull() & F.col("tmax").isNull()).drop("tmax", "tmin")
+    donors = day.where(F.col("tmax").isNotNull()).drop("id", "tmin")
+    offers = candidate_pairs(donors, _reach(radius_km), targets, ("date",)).where(F.col("distance") <= radius_km).select(
+        F.col("id1").alias("id"), "date", "distance", F.col("tmax2").alias("tmax"))
     at_zero = F.col("distance") == 0
     weight = F.lit(1.0) / F.pow(F.col("distance"), 2)
     agg = offers.groupBy("id", "date").agg(
