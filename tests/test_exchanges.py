@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from wxarchive.operators import geo
+import pytest
+
+from wxarchive.operators import climate, geo
 
 OBSERVED = "id string, date date, element string, value int, quality_flag string, loaded_at timestamp"
 
@@ -25,3 +27,8 @@ def test_gaps_are_filled_from_pairs_of_one_date(spark):
     keys = re.findall(r"SortMergeJoin \[(.*?)\]", _plan(geo.tmax_gap_fill(current, stations)))
     in_cubes = [k for k in keys if "_cx" in k]
     assert in_cubes and all("date" in k for k in in_cubes) and not any("donor" in k for k in keys)
+
+
+@pytest.mark.parametrize("summary", [climate.year_completeness])
+def test_observations_are_grouped_once(spark, summary):
+    assert _plan(summary(spark.createDataFrame([], OBSERVED))).count("Exchange") == 1

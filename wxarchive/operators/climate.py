@@ -53,16 +53,19 @@ def annual_precipitation(observations: DataFrame) -> DataFrame:
 
 
 def year_completeness(observations: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
-    """Share of the year's days on which a station reported each element."""
-    days = (
-        observations.where(F.col("element").isin(list(elements)) & F.col("date").isNotNull() & reported("value"))
-        .select("id", "element", "date")
-        .distinct()
-    )
+    """Share of the year's days on which a station reported each element.
+
+    The days of a year are bits of six numbers, so repeats count once and a task holds
+    one row per station, year and element instead of one per day.
+    """
+    days = observations.where(F.col("element").isin(list(elements)) & F.col("date").isNotNull() & reported("value"))
+    day = F.dayofyear("date") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day % 64)
+    sixths = [F.bit_or(F.when(F.floor(day / 64) == i, bit).otherwise(F.lit(0).cast("long"))) for i in range(6)]
     days_in_year = F.dayofyear(F.make_date(F.col("year"), F.lit(12), F.lit(31)))
     return (
         days.groupBy("id", F.year("date").alias("year"), "element")
-        .agg(F.count(F.lit(1)).alias("days_reported"))
+        .agg(sum(F.bit_count(bits) for bits in sixths).cast("long").alias("days_reported"))
         .withColumn("days_in_year", days_in_year)
         .withColumn("completeness", F.col("days_reported") / F.col("days_in_year"))
     )
