@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from test_geo_bruteforce import haversine
+from wxarchive.operators import storms
 from wxarchive.operators.places import place_records, weather_at
 from wxarchive.operators.storms import storm_events
 from wxarchive.operators.versions import current_values
@@ -66,6 +67,18 @@ def test_storms_on_made_up_rain(spark, radius):
     assert storm_events(observed.limit(0), _stations(spark, places)).count() == 0
 
 
+def test_storm_neighbours_are_mostly_known_from_one_place(spark, monkeypatch):
+    """Made-up rain: a day's two groups are linked by one place of each; only the far pair needs all of its places."""
+    tables = {}
+    keep = storms.saved
+    monkeypatch.setattr(storms, "saved", lambda df, name: tables.setdefault(name, keep(df, name)))
+    places = {"A": (0.1, 0.1), "B": (0.1, 1.2), "C": (0.1, 3.1)}
+    observed = spark.createDataFrame([(i, DAY, "PRCP", 200, LOADED) for i in places], OBSERVED)
+    assert {r.heavy_days for r in storm_events(observed, _stations(spark, places)).collect()} == {1, 2}
+    met = tables["heavy-neighbours"]
+    assert "places" not in " ".join(met.columns) and [r.linked for r in met.orderBy("src", "dst").collect()].count(True) == 1
+
+
 def test_storms_of_the_archive(spark, data_dir):
     observed, stations = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("observations", "stations"))
     places = {r.id: (float(r.latitude), float(r.longitude)) for r in stations.where("latitude <> ''").collect()}

@@ -23,7 +23,8 @@ def storm_events(observations: DataFrame, stations: DataFrame, min_prcp: int = 1
     Rain falls on many stations of a region at once, so pairs of heavy days are never
     listed. Cubes over the unit sphere are so small that all heavy days of a cube and date
     belong together; only such groups are linked. Two groups need one pair of
-    places within reach, and the search for it ends at the first.
+    places within reach. One place of each often is such a pair; only the other
+    groups that met exchange all their places, and the search ends at the first pair.
     """
     side = max(chord_for_km(radius_km) * (1 - 1e-9), 1e-12) / math.sqrt(3)
     cube = F.array(*[F.floor(axis / side) for axis in unit_vector("latitude", "longitude")])
@@ -44,14 +45,19 @@ def storm_events(observations: DataFrame, stations: DataFrame, min_prcp: int = 1
     near = near.select("cube", F.array(*[F.col("cube")[i] + F.col(axis) for i, axis in enumerate("xyz")]).alias("other"))
     near = near.join(cubes.withColumnRenamed("cube", "other"), "other", "left_semi")
 
+    spots = groups.select("cube", "date", "first", F.col("places")[0].alias("spot"))
     days = F.when(F.col("other") > F.col("cube"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))
-    ahead = groups.join(near, "cube").withColumn("_days", F.explode(days)).select(
-        F.col("first").alias("src"), F.col("places").alias("here"), F.col("cube").alias("_from"), F.col("other").alias("cube"),
+    ahead = spots.join(near, "cube").withColumn("_days", F.explode(days)).select(
+        F.col("first").alias("src"), F.col("spot").alias("here"), F.col("cube").alias("_from"), F.col("other").alias("cube"),
         F.date_add("date", F.col("_days")).alias("date"))
-    within = F.exists("here", lambda a: F.exists("places", lambda b: haversine_km(
-        a["latitude"], a["longitude"], b["latitude"], b["longitude"]) <= radius_km))
-    links = ahead.join(groups, ["cube", "date"]).where((F.col("_from") == F.col("cube")) | within)
-    storms = connected_components(links.select("src", F.col("first").alias("dst")))
+    reach = lambda a, b: haversine_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"]) <= radius_km
+    met = saved(ahead.join(spots, ["cube", "date"]).select(
+        "src", F.col("first").alias("dst"), ((F.col("_from") == F.col("cube")) | reach(F.col("here"), F.col("spot"))).alias("linked")), "heavy-neighbours")
+    places = lambda end, name: groups.select(F.col("first").alias(end), F.col("places").alias(name))
+    within = F.exists("here", lambda a: F.exists("there", lambda b: reach(a, b)))
+    searched = met.where(~F.col("linked")).join(places("src", "here"), "src").join(places("dst", "there"), "dst").where(within)
+    links = met.where("linked").unionByName(searched.select("src", "dst", "linked")).select("src", "dst")
+    storms = connected_components(links)
 
     members = groups.select("cube", "date", "first").join(storms.withColumnRenamed("id", "first"), "first", "left").select(
         "cube", "date", F.coalesce("label", "first").alias("storm"))
