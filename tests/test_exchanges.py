@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from wxarchive.operators import climate, geo
+from wxarchive.operators import climate, geo, versions
 
 OBSERVED = "id string, date date, element string, value int, quality_flag string, loaded_at timestamp"
 
@@ -29,6 +29,14 @@ def test_gaps_are_filled_from_pairs_of_one_date(spark):
     assert in_cubes and all("date" in k for k in in_cubes) and not any("donor" in k for k in keys)
 
 
-@pytest.mark.parametrize("summary", [climate.year_completeness])
+@pytest.mark.parametrize("summary", [versions.current_values, climate.year_completeness])
 def test_observations_are_grouped_once(spark, summary):
     assert _plan(summary(spark.createDataFrame([], OBSERVED))).count("Exchange") == 1
+
+
+def test_current_values_at_the_ends_of_their_range(spark):
+    """Made-up values: the least and greatest number, instants before 1970, and NULL beside a value."""
+    rows = spark.sql("""SELECT id, DATE '1960-01-01' AS date, 'TMAX' AS element, value, timestamp_micros(at) AS loaded_at FROM VALUES
+        ('a', -2147483648, -5), ('a', 7, -6), ('b', 2147483647, -62135596800000000), ('c', -2147483648, 253402300799999999), ('c', NULL, 253402300799999999),
+        ('d', 1, 1), ('d', NULL, 2), ('e', 3, 4), ('e', -3, 4), ('f', 5, NULL) AS t(id, value, at)""")
+    assert {r.id: r.value for r in versions.current_values(rows).collect()} == {"a": -2147483648, "b": 2147483647, "c": -2147483648, "e": 3}
