@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("observations", "stations", "inventory", "countries", "states")
-
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB with the archive tables of ``root`` as views."""
+    """Run ``sql`` in DuckDB with the tables of ``root`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for t in Path(root).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {t.stem} AS SELECT * FROM read_parquet('{t}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
