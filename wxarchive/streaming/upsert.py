@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import utc_day
-from wxarchive.operators.versions import OBSERVATION_COLUMNS, latest_versions
+from wxarchive.operators.versions import KEY, OBSERVATION_COLUMNS, latest_versions
 from wxarchive.streaming.changelog import BATCH, batch_writer, read_changes
 from wxarchive.streaming.jobs import run_batches
 
@@ -25,8 +25,12 @@ def upsert_batch(batch: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed table: one row per (id, date, element) with its latest version."""
-    return latest_versions(read_changes(spark, table).drop(BATCH)).select(*OBSERVATION_COLUMNS)
+    """The keyed table: one row per (id, date, element) with its latest version.
+
+    A batch has a key once, so no key repeats often and nothing is gained by reducing rows
+    before the shuffle: dealing them out by key first saves one of two sorts.
+    """
+    return latest_versions(read_changes(spark, table).drop(BATCH).repartition(*KEY)).select(*OBSERVATION_COLUMNS)
 
 
 def run_upserts(stream: DataFrame, table: str, checkpoint: str) -> None:
