@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from wxarchive.operators import climate, geo, versions
+from wxarchive.operators import climate, geo, places, versions
 
 OBSERVED = "id string, date date, element string, value int, quality_flag string, loaded_at timestamp"
 
@@ -40,3 +40,14 @@ def test_current_values_at_the_ends_of_their_range(spark):
         ('a', -2147483648, -5), ('a', 7, -6), ('b', 2147483647, -62135596800000000), ('c', -2147483648, 253402300799999999), ('c', NULL, 253402300799999999),
         ('d', 1, 1), ('d', NULL, 2), ('e', 3, 4), ('e', -3, 4), ('f', 5, NULL) AS t(id, value, at)""")
     assert {r.id: r.value for r in versions.current_values(rows).collect()} == {"a": -2147483648, "b": 2147483647, "c": -2147483648, "e": 3}
+
+
+def test_places_are_dealt_out_to_many_tasks(spark):
+    """Made-up values: a station that moved, one that is alone, and one that has no position."""
+    values = spark.sql("""SELECT id, 'TMAX' AS element, make_date(2001, 1, day) AS date, value FROM VALUES
+        ('a', 1, 10), ('a', 2, 20), ('b', 2, 25), ('b', 3, 35), ('c', 1, 7), ('d', 1, 8) AS t(id, day, value)""")
+    stations = spark.sql("SELECT * FROM VALUES ('a', '1', '1'), ('b', '1', '1'), ('c', '50', '50'), ('d', '', '') AS t(id, latitude, longitude)")
+    records = places.place_records(values, stations)
+    assert "REPARTITION_BY_NUM" in _plan(records)
+    assert sorted((r.place_id, r.date.day, r.value, r.source_id, r.shift) for r in records.collect()) == [
+        ("a", 1, 10.0, "a", 0.0), ("a", 2, 20.0, "a", 0.0), ("a", 3, 30.0, "b", -5.0), ("c", 1, 7.0, "c", 0.0), ("d", 1, 8.0, "d", 0.0)]

@@ -138,20 +138,27 @@ def place_records(values: DataFrame, stations: DataFrame, radius_km: float = 5.0
     Every date's value comes from the first station to join that has one, so the values
     themselves are only grouped by date. One task sees a place's stations as a few
     kilobytes of day bits each, and later the sums of their overlaps, never their values.
+    A station alone at its place is its record, so its values are returned as they are.
     """
-    clusters = proximity_clusters(stations, radius_km).select("id", F.col("cluster_id").alias("place_id"))
-    placed = saved(
-        values.join(clusters, "id", "left").select(F.coalesce("place_id", "id").alias("place_id"), "element", "id", "date", "value"), "placed-values")
+    clusters = saved(proximity_clusters(stations, radius_km).select("id", F.col("cluster_id").alias("place_id")), "places")
+    joined = clusters.join(clusters.groupBy("place_id").agg((F.count(F.lit(1)) > 1).alias("joined")), "place_id")
+    everything = saved(values.join(joined, "id", "left").select(
+        F.coalesce("place_id", "id").alias("place_id"), "element", "id", "date", "value", F.coalesce("joined", F.lit(False)).alias("joined")), "placed-values")
+    alone, placed = everything.where(~F.col("joined")), everything.where("joined").drop("joined")
     place, day = ["place_id", "element"], F.unix_date("date") + 1_000_000  # bit numbers begin at 1
-    bits = placed.groupBy(*place, "id", F.bitmap_bucket_number(day).alias("part")).agg(
+    # Values are smaller than the bits that each task would make of its share of them, so they are dealt out first.
+    bits = placed.repartition(*place, "id").groupBy(*place, "id", F.bitmap_bucket_number(day).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days"))
-    order = bits.groupBy(*place).applyInPandas(_joining_order, "place_id string, element string, id string, rank int")
+    # A place takes long for its few bytes, so places go to a fixed number of tasks, not one for so many bytes.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = bits.repartition(tasks, *place).groupBy(*place).applyInPandas(_joining_order, "place_id string, element string, id string, rank int")
 
     first = F.min(F.struct("rank", "value")).over(Window.partitionBy(*place, "date"))
     ranked = saved(placed.join(order, [*place, "id"]).withColumn("first", first), "ranked-values")
     overlaps = ranked.where(F.col("rank") > F.col("first.rank")).groupBy(*place, "rank", F.col("first.rank").alias("before")).agg(
         F.sum(F.col("first.value") - F.col("value")).alias("difference"), F.count(F.lit(1)).alias("days"))
-    shifts = overlaps.groupBy(*place).applyInPandas(_shifts, "place_id string, element string, rank int, shift double")
+    shifts = overlaps.repartition(tasks, *place).groupBy(*place).applyInPandas(_shifts, "place_id string, element string, rank int, shift double")
     shift = F.coalesce("shift", F.lit(0.0))
-    return ranked.where(F.col("rank") == F.col("first.rank")).join(shifts, [*place, "rank"], "left").select(
-        *place, "date", (F.col("value") + shift).alias("value"), F.col("id").alias("source_id"), shift.alias("shift"))
+    records = ranked.where(F.col("rank") == F.col("first.rank")).join(shifts, [*place, "rank"], "left").withColumn("shift", shift)
+    return records.unionByName(alone.withColumn("shift", F.lit(0.0)), allowMissingColumns=True).select(
+        *place, "date", (F.col("value") + F.col("shift")).alias("value"), F.col("id").alias("source_id"), "shift")
