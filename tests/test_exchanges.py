@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from wxarchive.operators import climate, geo, places, versions
+from wxarchive.operators import climate, extremes, geo, places, versions
 
 OBSERVED = "id string, date date, element string, value int, quality_flag string, loaded_at timestamp"
 
@@ -42,6 +42,11 @@ def test_current_values_at_the_ends_of_their_range(spark):
     assert {r.id: r.value for r in versions.current_values(rows).collect()} == {"a": -2147483648, "b": 2147483647, "c": -2147483648, "e": 3}
 
 
+def test_yearly_indices_read_observations_once(spark):
+    plan = _plan(extremes.annual_indices(spark.createDataFrame([], OBSERVED)))
+    assert plan.count("Exchange") == 2 and len(re.findall(r"\bSort \[", plan)) == 1
+
+
 def test_places_are_dealt_out_to_many_tasks(spark):
     """Made-up values: a station that moved, one that is alone, and one that has no position."""
     values = spark.sql("""SELECT id, 'TMAX' AS element, make_date(2001, 1, day) AS date, value FROM VALUES

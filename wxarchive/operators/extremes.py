@@ -91,22 +91,23 @@ def annual_indices(observations: DataFrame) -> DataFrame:
     days at least 20 mm, wet days at least 1 mm. Spells and five-day sums stay within
     the year. A column is NULL if the year has no value of its element.
     """
-    values = current_values(observations, ["TMAX", "TMIN", "PRCP"]).withColumn("year", F.year("date"))
-    day, own = F.unix_date("date"), Window.partitionBy("id", "year", "element")
-    five_days = F.sum("value").over(own.orderBy(day).rangeBetween(-4, 0))
+    # All further steps are within a station's year, so its values are dealt out once, to many tasks that each sort few.
+    tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = current_values(observations, ["TMAX", "TMIN", "PRCP"]).select(
+        "id", "element", F.year("date").alias("year"), F.unix_date("date").alias("day"), "value").repartition(tasks, "id", "year")
+    day, own = F.col("day"), Window.partitionBy("id", "year", "element").orderBy("day")
     wet = (F.col("element") == "PRCP") & (F.col("value") >= 10)
-    spell = F.when(wet, day - F.row_number().over(Window.partitionBy("id", "year", "element", wet).orderBy("date")))
-    spells = values.where(wet).withColumn("spell", spell).groupBy("id", "year", "spell").agg(F.count(F.lit(1)).cast("int").alias("length"))
-    longest = spells.groupBy("id", "year").agg(F.max("length").alias("length"))
+    goes_on = F.lag(F.when(wet, day)).over(own) == day - 1
+    values = values.withColumn("five_days", F.sum("value").over(own.rangeBetween(-4, 0))).withColumn(
+        "begins", F.when(wet & ~F.coalesce(goes_on, F.lit(False)), day))
+    spell = F.when(wet, day - F.max("begins").over(own.rowsBetween(Window.unboundedPreceding, 0)) + 1)
 
     has = lambda element: F.count_if(F.col("element") == element) > 0
     days = lambda element, holds: F.when(has(element), F.count_if((F.col("element") == element) & holds))
     value = F.col("value")
-    counted = values.withColumn("five_days", five_days).groupBy("id", "year").agg(
+    return values.withColumn("spell", spell).groupBy("id", "year").agg(
         days("TMIN", value < 0).alias("frost_days"), days("TMAX", value < 0).alias("icing_days"),
         days("TMAX", value > 250).alias("summer_days"), days("TMIN", value > 200).alias("tropical_nights"),
         days("PRCP", value >= 200).alias("heavy_rain_days"), F.avg(F.when(wet, value)).alias("wet_day_intensity"),
-        has("PRCP").alias("measured"), F.max(F.when(F.col("element") == "PRCP", F.col("five_days"))).alias("max_5day_prcp"))
-    return counted.join(longest, ["id", "year"], "left").select(
-        "id", "year", "frost_days", "icing_days", "summer_days", "tropical_nights", "heavy_rain_days", "wet_day_intensity",
-        F.when(F.col("measured"), F.coalesce("length", F.lit(0))).alias("longest_wet_spell"), "max_5day_prcp")
+        F.when(has("PRCP"), F.coalesce(F.max("spell"), F.lit(0))).alias("longest_wet_spell"),
+        F.max(F.when(F.col("element") == "PRCP", F.col("five_days"))).alias("max_5day_prcp"))
